@@ -87,3 +87,18 @@ def parse_utc_timestamp(c: Column | str) -> Column:
 def is_false(c: Column | str) -> Column:
     """Three-valued boolean to two-valued: only FALSE is true."""
     return F.coalesce(~col_or(c), F.lit(False))
+
+
+# Money is summed as decimals: exact, so totals do not depend on how rows were split
+# into partitions, and equal sets of amounts give exactly equal totals.
+EXACT_MONEY = "decimal(30,6)"
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Order-independent sum of a money column, returned as a double."""
+    return F.sum(col_or(c).cast(EXACT_MONEY)).cast("double")
+
+
+def exact_avg(c: Column | str) -> Column:
+    """Mean of a money column from an exact sum; NULL when no value is present."""
+    return F.try_divide(F.sum(col_or(c).cast(EXACT_MONEY)).cast("double"), F.count(col_or(c)).cast("double"))

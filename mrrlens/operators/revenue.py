@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import (
-    DEFAULT_AS_OF, count_if, is_false, is_true, month_start, ratio, round_half_away, surrogate_key,
+    DEFAULT_AS_OF, count_if, exact_avg, exact_sum, is_false, is_true, month_start, ratio, round_half_away, surrogate_key,
 )
+from ..functions.expressions import EXACT_MONEY
 from .calendars import subscription_bounds
 
 # Monthly list price per seat, used when a paid subscription records no positive MRR.
@@ -79,7 +80,7 @@ def subscription_months(subscriptions: DataFrame, as_of: str = DEFAULT_AS_OF,
 
 
 def _sum_if(cond, value: str):
-    return F.sum(F.when(cond, F.col(value)).otherwise(F.lit(0.0)))
+    return exact_sum(F.when(cond, F.col(value)).otherwise(F.lit(0.0)))
 
 
 def monthly_mrr(fact: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def monthly_mrr(fact: DataFrame) -> DataFrame:
     """
     paid = is_false("is_trial")
     monthly = (fact.groupBy("month_start").agg(
-        F.sum("calculated_mrr").alias("total_mrr"),
+        exact_sum("calculated_mrr").alias("total_mrr"),
         _sum_if(F.col("is_first_month") & paid, "calculated_mrr").alias("new_mrr"),
         _sum_if(F.col("is_last_month"), "calculated_mrr").alias("churned_mrr"),
         F.count("subscription_id").alias("total_subscriptions"),
@@ -150,10 +151,10 @@ def mrr_by_industry(fact: DataFrame, accounts: DataFrame) -> DataFrame:
     industry = accounts.select("account_id", "industry")
     agg = (paid.join(industry, "account_id", "left")
            .groupBy(F.col("industry").alias("segment_value"), "month_start")
-           .agg(F.sum("calculated_mrr").alias("mrr"),
+           .agg(exact_sum("calculated_mrr").alias("mrr"),
                 F.count("subscription_id").alias("subscription_count"),
                 F.count_distinct("account_id").alias("account_count"),
-                F.avg("calculated_mrr").alias("avg_mrr_per_subscription"),
+                exact_avg("calculated_mrr").alias("avg_mrr_per_subscription"),
                 count_if(F.col("plan_tier") == "Enterprise").alias("enterprise_count"),
                 count_if(F.col("plan_tier") == "Pro").alias("pro_count"),
                 count_if(F.col("plan_tier") == "Basic").alias("basic_count"))
@@ -165,14 +166,14 @@ def mrr_by_plan(fact: DataFrame) -> DataFrame:
     """Paid MRR per plan tier and month, with seats, share of the month and growth."""
     paid = fact.where(is_false("is_trial"))
     agg = (paid.groupBy(F.col("plan_tier").alias("segment_value"), "month_start")
-           .agg(F.sum("calculated_mrr").alias("mrr"),
+           .agg(exact_sum("calculated_mrr").alias("mrr"),
                 F.count("subscription_id").alias("subscription_count"),
                 F.count_distinct("account_id").alias("account_count"),
-                F.avg("calculated_mrr").alias("avg_mrr_per_subscription"),
+                exact_avg("calculated_mrr").alias("avg_mrr_per_subscription"),
                 F.sum("seats").alias("total_seats"),
                 round_half_away(F.avg("seats"), 1).alias("avg_seats_per_subscription"))
            .withColumn("segment_type", F.lit("Subscription Plan"))
-           .withColumn("total_month_mrr", F.sum("mrr").over(Window.partitionBy("month_start")))
+           .withColumn("total_month_mrr", F.sum(F.col("mrr").cast(EXACT_MONEY)).over(Window.partitionBy("month_start")).cast("double"))
            .withColumn("pct_of_total_mrr",
                        round_half_away(ratio("mrr", "total_month_mrr") * 100, 2)))
     return _segment_growth(agg).select(*PLAN_COLUMNS)
@@ -195,8 +196,8 @@ def mrr_by_segments(by_industry: DataFrame, by_plan: DataFrame) -> DataFrame:
 def mrr_segment_reconciliation(monthly: DataFrame, by_industry: DataFrame,
                                by_plan: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Per month: do industry and plan segment MRR each add up to paid MRR?"""
-    ind = by_industry.groupBy("month_start").agg(F.sum("mrr").alias("industry_mrr"))
-    pln = by_plan.groupBy("month_start").agg(F.sum("mrr").alias("plan_mrr"))
+    ind = by_industry.groupBy("month_start").agg(exact_sum("mrr").alias("industry_mrr"))
+    pln = by_plan.groupBy("month_start").agg(exact_sum("mrr").alias("plan_mrr"))
     out = (monthly.select("month_start", "paid_mrr")
            .join(ind, "month_start", "left").join(pln, "month_start", "left")
            .withColumn("industry_mrr", F.coalesce("industry_mrr", F.lit(0.0)))

@@ -1,0 +1,9 @@
+-- with: monthly_mrr, mrr_by_industry, mrr_by_plan
+select m.month_start, m.paid_mrr,
+       coalesce((select sum(i.mrr) from mrr_by_industry i where i.month_start = m.month_start), 0.0) as industry_mrr,
+       coalesce((select sum(p.mrr) from mrr_by_plan p where p.month_start = m.month_start), 0.0) as plan_mrr,
+       coalesce(abs(coalesce((select sum(i.mrr) from mrr_by_industry i where i.month_start = m.month_start), 0.0)
+                    - m.paid_mrr) <= 1e-6 * greatest(1.0, abs(m.paid_mrr))
+            and abs(coalesce((select sum(p.mrr) from mrr_by_plan p where p.month_start = m.month_start), 0.0)
+                    - m.paid_mrr) <= 1e-6 * greatest(1.0, abs(m.paid_mrr)), false) as balanced
+from monthly_mrr m

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from ..functions import DEFAULT_AS_OF, count_if, is_true, month_start, ratio, round_half_away, utc_date
 
 
+# Resolution hours are summed as decimals: exact, so monthly means do not depend on how
+# rows were split into partitions or stream batches.
+EXACT_HOURS = "decimal(20,9)"
+
+
 def ticket_month(ts: str = "submitted_at"):
     """Month of the UTC calendar date of a ticket time."""
     return month_start(utc_date(ts))
@@ -72,7 +77,7 @@ def support_account_months(tickets: DataFrame) -> DataFrame:
                 F.count("first_response_time_minutes").alias("n_response"),
                 F.sum("first_response_time_minutes").alias("sum_response"),
                 F.count("resolution_time_hours").alias("n_resolution"),
-                F.sum("resolution_time_hours").alias("sum_resolution"),
+                F.sum(F.col("resolution_time_hours").cast(EXACT_HOURS)).alias("sum_resolution"),
                 count_if(tid & is_true("escalation_flag")).alias("n_escalated"),
                 count_if(tid & (F.col("priority") == "high")).alias("n_high_priority")))
 
