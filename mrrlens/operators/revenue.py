@@ -25,14 +25,12 @@ DEFAULT_SEAT_PRICES: Mapping[str, float] = {"Enterprise": 100.0, "Pro": 50.0, "B
 
 PLAN_TIERS = ("Basic", "Pro", "Enterprise")
 
-_ONE_MONTH = F.expr("INTERVAL 1 MONTH")
-_NO_DATES = F.array().cast("array<date>")
 
 
 def _month_range(lo, hi):
     """Months lo..hi inclusive as an array; empty when lo or hi is NULL or lo > hi."""
-    return F.when(lo.isNotNull() & hi.isNotNull() & (lo <= hi), F.sequence(lo, hi, _ONE_MONTH)) \
-        .otherwise(_NO_DATES)
+    return F.when(lo.isNotNull() & hi.isNotNull() & (lo <= hi), F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))) \
+        .otherwise(F.array().cast("array<date>"))
 
 
 def calculated_mrr(seat_prices: Mapping[str, float] = DEFAULT_SEAT_PRICES):
