@@ -195,7 +195,6 @@ def ticket_classification_run(spark: SparkSession, data_dir: str, target: str |
     if counts["rejected"]:
         LOG.warning("classification: %d tickets without ticket_id rejected", counts["rejected"])
     gated, _ = ticket_reports.classify_with_details(tickets)
-    gated = gated.checkpoint()
     summary = ticket_reports.classification_summary(gated).first().asDict()
     LOG.info("classification: %s", summary)
     publish_table(ticket_reports.attach_predictions(tickets, gated), root, "classified_tickets")

@@ -48,3 +48,15 @@ def work_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the work root for one run of a job."""
     return f"{work_root(spark)}/{purpose}/run-{uuid.uuid4().hex}"
+
+
+def stash(df, purpose: str):
+    """Write ``df`` to a fresh folder under the work root and read it back.
+
+    This cuts lineage like a checkpoint, computes the plan once (an eager checkpoint
+    of an unpersisted plan computes it twice), and survives lost executors.
+    """
+    spark = df.sparkSession
+    path = new_run_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
