@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,39 +104,69 @@ class Check:
 
 
 REPORT_COLUMNS = ["check_name", "model", "severity", "failures", "status"]
+REPORT_SCHEMA = "check_name string, model string, severity string, failures bigint, status string"
+
+
+def _row_level_failures(c: Check) -> Column:
+    """Failures of a non-uniqueness check as an aggregate expression over the model."""
+    if c.kind == "accepted_values":
+        p = dict(c.params)
+        col = F.col(c.column)
+        bad = col.isNotNull() & ~col.isin(list(p["values"]))
+        if p.get("where"):
+            bad = bad & F.expr(p["where"])
+        return F.count_distinct(F.when(bad, col))
+    return count_if(c.row_predicate())
 
 
 def quality_report(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Failures, severity and status (pass / fail / warn) for every check.
 
     Failures count offending rows, or distinct offending values for uniqueness and
-    accepted-values checks. All counts come back in one plan: one aggregate per model
-    for its row-level checks plus one grouped aggregate per value check.
+    accepted-values checks. Per model, all row-level and accepted-values checks are
+    one aggregate, and each uniqueness column is one grouped count that also answers
+    a not-null check on the same column; a model needing both passes is persisted for
+    the duration of the report. Only one count per check reaches the driver.
     """
     names = [c.name for c in checks]
     if len(set(names)) != len(names):
         raise ValueError("check names must be unique")
-    parts: list[DataFrame] = []
-    by_model: dict[str, list[Check]] = {}
     for c in checks:
         if c.severity not in ("error", "warn"):
             raise ValueError(f"severity of {c.name} must be error or warn")
-        if c.row_predicate() is not None:
-            by_model.setdefault(c.model, []).append(c)
-        else:
-            parts.append(c.violations(models[c.model]).agg(F.count(F.lit(1)).alias("failures"))
-                         .select(F.lit(c.name).alias("check_name"), "failures"))
-    for model, row_checks in by_model.items():
-        counts = models[model].agg(*[count_if(c.row_predicate()).alias(f"_c{i}")
-                                     for i, c in enumerate(row_checks)])
-        stack = ", ".join(f"'{c.name}', _c{i}" for i, c in enumerate(row_checks))
-        parts.append(counts.selectExpr(f"stack({len(row_checks)}, {stack}) as (check_name, failures)"))
-    meta = [(c.name, c.model, c.severity) for c in checks]
-    failures = reduce(DataFrame.unionByName, parts)
-    spark = failures.sparkSession
-    info = spark.createDataFrame(meta, "check_name string, model string, severity string")
-    return (info.join(failures, "check_name", "left")
-            .select("check_name", "model", "severity",
-                    F.coalesce(F.col("failures").cast("long"), F.lit(0)).alias("failures"),
-                    F.when(F.coalesce("failures", F.lit(0)) == 0, "pass")
-                    .when(F.col("severity") == "warn", "warn").otherwise("fail").alias("status")))
+        if c.kind not in CHECK_KINDS:
+            raise ValueError(f"unknown check kind {c.kind!r}")
+    failures: dict[str, int] = {}
+    by_model: dict[str, list[Check]] = {}
+    for c in checks:
+        by_model.setdefault(c.model, []).append(c)
+    for model, model_checks in by_model.items():
+        unique_cols = sorted({c.column for c in model_checks if c.kind == "unique"})
+        folded = {c.name for c in model_checks if c.kind == "not_null" and c.column in unique_cols}
+        rest = [c for c in model_checks if c.kind != "unique" and c.name not in folded]
+        df = models[model]
+        passes = len(unique_cols) + (1 if rest else 0)
+        if passes > 1:
+            df = df.persist()
+        try:
+            for col in unique_cols:
+                counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+                r = counts.agg(count_if(F.col(col).isNotNull() & (F.col("_n") > 1)).alias("dups"),
+                               F.coalesce(F.sum(F.when(F.col(col).isNull(), F.col("_n"))), F.lit(0))
+                               .cast("long").alias("nulls")).first()
+                for c in model_checks:
+                    if c.kind == "unique" and c.column == col:
+                        failures[c.name] = r["dups"]
+                    if c.name in folded and c.column == col:
+                        failures[c.name] = r["nulls"]
+            if rest:
+                r = df.agg(*[_row_level_failures(c).alias(f"_c{i}") for i, c in enumerate(rest)]).first()
+                for i, c in enumerate(rest):
+                    failures[c.name] = int(r[f"_c{i}"] or 0)
+        finally:
+            if passes > 1:
+                df.unpersist()
+    spark = next(iter(models.values())).sparkSession
+    rows = [(c.name, c.model, c.severity, int(failures[c.name]),
+             "pass" if failures[c.name] == 0 else ("warn" if c.severity == "warn" else "fail")) for c in checks]
+    return spark.createDataFrame(rows, REPORT_SCHEMA)

@@ -91,19 +91,41 @@ def run_monthly_support_metrics(spark: SparkSession, data_dir: str, checkpoint:
                                 max_files_per_trigger: int | None = None):
     """Keep additive (month, account) measures as streaming state and republish months.
 
-    Each batch emits the updated (month, account) rows, which are appended to a
-    changelog; the monthly table is then rebuilt from the newest row per key and
-    published as a new committed version. No watermark: a late ticket updates its
-    month whenever it arrives.
+    Each batch emits the updated (month, account) rows, which are written to a
+    changelog partitioned by month and batch. Only the months the batch touched are
+    recomputed (their changelog partitions are pruned in, newest row per account); the
+    other months are carried over from the previously published version, and the
+    whole monthly table is published as a new committed version. No watermark: a late
+    ticket updates its month whenever it arrives. A replayed batch rewrites its own
+    partitions and republishes the same months, so replays are harmless.
     """
     raw = read_raw_stream(spark, data_dir, "crm_support_tickets", max_files_per_trigger)
     account_months = support.support_account_months(staging.stage_support_tickets(raw))
 
     def publish(df: DataFrame, batch_id: int) -> None:
-        write_batch_partition(df, changelog, batch_id)
-        current = latest_per_key(df.sparkSession.read.parquet(changelog), _ACCOUNT_MONTH_KEYS)
-        publish_table(support.monthly_support_from_account_months(current), published,
-                      "monthly_support_metrics")
+        session = df.sparkSession
+        df = df.persist()
+        months = [r["ticket_month"] for r in df.select("ticket_month").distinct().collect()]
+        if not months:
+            df.unpersist()
+            return
+        (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("ticket_month", "batch_id").parquet(changelog))
+        df.unpersist()
+        known = [m for m in months if m is not None]
+        touched = F.col("ticket_month").isin(known) if known else F.lit(False)
+        if None in months:
+            touched = touched | F.col("ticket_month").isNull()
+        touched = F.coalesce(touched, F.lit(False))
+        history = session.read.parquet(changelog).where(touched)
+        fresh = support.monthly_support_from_account_months(latest_per_key(history, _ACCOUNT_MONTH_KEYS))
+        try:
+            previous = read_table(session, published, "monthly_support_metrics").where(~touched)
+            fresh = previous.unionByName(fresh)
+        except FileNotFoundError:
+            pass
+        publish_table(fresh, published, "monthly_support_metrics")
 
     query = (account_months.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
              .foreachBatch(publish).trigger(**(trigger or {"availableNow": True})).start())
