@@ -93,32 +93,35 @@ def conversion_metrics(cohorts: DataFrame, transitions: DataFrame,
     with upgrades but no trials merge into one NULL-labelled row per month. Accounts
     without a source count only in ``Overall``.
     """
-    t = _cohort_rows(cohorts, as_of)
-    u = _upgrade_accounts(transitions, as_of)
-
-    def trial_side(df, keys):
-        return df.groupBy(*keys).agg(F.count("account_id").alias("trial_starts"),
-                                     F.count("paid_start_date").alias("trial_conversions"))
-
-    def upgrade_side(df, keys):
-        return df.groupBy(*keys).agg(count_if(F.col("_from_basic")).alias("basic_tier_accounts"),
-                                     count_if(F.col("_from_pro")).alias("pro_tier_accounts"),
-                                     count_if(F.col("_basic_up")).alias("basic_to_higher_upgrades"),
-                                     count_if(F.col("_pro_up")).alias("pro_to_enterprise_upgrades"))
-
     measures = ["trial_starts", "trial_conversions", "basic_tier_accounts", "pro_tier_accounts",
                 "basic_to_higher_upgrades", "pro_to_enterprise_upgrades"]
-    keys = ["month_start", "referral_source"]
-    known = F.col("referral_source").isNotNull()
-    by_source = (trial_side(t.where(known), keys)
-                 .join(upgrade_side(u.where(known), keys), keys, "full")
-                 .withColumn("overall_or_referral_source",
-                             F.when(F.col("trial_starts") > 0, F.col("referral_source")))
-                 .groupBy("month_start", "overall_or_referral_source")
-                 .agg(*[F.sum(m).alias(m) for m in measures]))
-    overall = (trial_side(t, ["month_start"]).join(upgrade_side(u, ["month_start"]), "month_start", "full")
-               .withColumn("overall_or_referral_source", F.lit("Overall")))
-    rows = by_source.unionByName(overall)
+    trials = (_cohort_rows(cohorts, as_of).groupBy("month_start", "referral_source")
+              .agg(F.count("account_id").alias("trial_starts"),
+                   F.count("paid_start_date").alias("trial_conversions")))
+    upgrades = (_upgrade_accounts(transitions, as_of)
+                .groupBy(F.col("month_start").alias("_m"), F.col("referral_source").alias("_s"))
+                .agg(count_if(F.col("_from_basic")).alias("basic_tier_accounts"),
+                     count_if(F.col("_from_pro")).alias("pro_tier_accounts"),
+                     count_if(F.col("_basic_up")).alias("basic_to_higher_upgrades"),
+                     count_if(F.col("_pro_up")).alias("pro_to_enterprise_upgrades")))
+    # Both sides meet once per (month, source), NULL source included; every combined
+    # row then counts towards its source label and towards Overall in one aggregate,
+    # so neither side is computed twice.
+    combined = (trials.join(upgrades, (F.col("month_start") == F.col("_m"))
+                            & F.col("referral_source").eqNullSafe(F.col("_s")), "full")
+                .select(F.coalesce("month_start", "_m").alias("month_start"),
+                        F.coalesce("referral_source", "_s").alias("referral_source"),
+                        *[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in measures]))
+    source_label = F.struct(F.lit(0).alias("kind"),
+                            F.when(F.col("trial_starts") > 0, F.col("referral_source")).alias("label"))
+    overall_label = F.struct(F.lit(1).alias("kind"), F.lit("Overall").alias("label"))
+    labels = F.when(F.col("referral_source").isNotNull(), F.array(source_label, overall_label)) \
+        .otherwise(F.array(overall_label))
+    rows = (combined.select("month_start", *measures, F.explode(labels).alias("_l"))
+            .groupBy("month_start", F.col("_l.kind").alias("_kind"),
+                     F.col("_l.label").alias("overall_or_referral_source"))
+            .agg(*[F.sum(m).alias(m) for m in measures])
+            .drop("_kind"))
     for m in measures:
         rows = rows.withColumn(m, F.coalesce(F.col(m), F.lit(0)).cast("long"))
     rows = (rows.withColumn("total_tier_upgrades",

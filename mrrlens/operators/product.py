@@ -105,6 +105,33 @@ STICKINESS_COLUMNS = [
 ]
 
 
+def _with_gaps(df: DataFrame, everything: Window) -> DataFrame:
+    """Add totals, gaps, retention rate and normalised gaps to per-feature status values."""
+    def normalised(c):
+        return F.col(c) / F.greatest(F.lit(1.0), F.max(F.abs(c)).over(everything)) * 100.0
+
+    return (df
+            .withColumn("total_feature_users", F.col("retained_users") + F.col("churned_users"))
+            .withColumn("adoption_gap", F.col("retained_penetration_pct") - F.col("churned_penetration_pct"))
+            .withColumn("usage_intensity_gap",
+                        F.col("retained_avg_usage_minutes") - F.col("churned_avg_usage_minutes"))
+            .withColumn("retention_rate", ratio(F.col("retained_users") * 100.0, "total_feature_users"))
+            .withColumn("adoption_gap_normalized", normalised("adoption_gap"))
+            .withColumn("usage_intensity_gap_normalized", normalised("usage_intensity_gap"))
+            .withColumn("retention_rate_normalized", F.col("retention_rate")))
+
+
+def _status_values(pick):
+    return [
+        pick(STATUS_RETAINED, "users_count").cast("long").alias("retained_users"),
+        pick(STATUS_CHURNED, "users_count").cast("long").alias("churned_users"),
+        (pick(STATUS_RETAINED, "penetration_rate") * 100.0).alias("retained_penetration_pct"),
+        (pick(STATUS_CHURNED, "penetration_rate") * 100.0).alias("churned_penetration_pct"),
+        pick(STATUS_RETAINED, "avg_usage_minutes_per_user").cast("double").alias("retained_avg_usage_minutes"),
+        pick(STATUS_CHURNED, "avg_usage_minutes_per_user").cast("double").alias("churned_avg_usage_minutes"),
+    ]
+
+
 def feature_stickiness(popularity: DataFrame) -> DataFrame:
     """Per feature: retained-versus-churned gaps, normalised, and retention rate.
 
@@ -115,29 +142,25 @@ def feature_stickiness(popularity: DataFrame) -> DataFrame:
     def pick(status, c):
         return F.coalesce(F.max(F.when(F.col("customer_status") == status, F.col(c))), F.lit(0))
 
-    wide = popularity.groupBy("feature_name").agg(
-        F.max("is_beta_feature").alias("is_beta_feature"),
-        pick(STATUS_RETAINED, "users_count").cast("long").alias("retained_users"),
-        pick(STATUS_CHURNED, "users_count").cast("long").alias("churned_users"),
-        (pick(STATUS_RETAINED, "penetration_rate") * 100.0).alias("retained_penetration_pct"),
-        (pick(STATUS_CHURNED, "penetration_rate") * 100.0).alias("churned_penetration_pct"),
-        pick(STATUS_RETAINED, "avg_usage_minutes_per_user").cast("double").alias("retained_avg_usage_minutes"),
-        pick(STATUS_CHURNED, "avg_usage_minutes_per_user").cast("double").alias("churned_avg_usage_minutes"))
-    everything = Window.partitionBy()
+    wide = popularity.groupBy("feature_name").agg(F.max("is_beta_feature").alias("is_beta_feature"),
+                                                  *_status_values(pick))
+    return _with_gaps(wide, Window.partitionBy()).select(*STICKINESS_COLUMNS)
 
-    def normalised(c):
-        return F.col(c) / F.greatest(F.lit(1.0), F.max(F.abs(c)).over(everything)) * 100.0
 
-    return (wide
-            .withColumn("total_feature_users", F.col("retained_users") + F.col("churned_users"))
-            .withColumn("adoption_gap", F.col("retained_penetration_pct") - F.col("churned_penetration_pct"))
-            .withColumn("usage_intensity_gap",
-                        F.col("retained_avg_usage_minutes") - F.col("churned_avg_usage_minutes"))
-            .withColumn("retention_rate", ratio(F.col("retained_users") * 100.0, "total_feature_users"))
-            .withColumn("adoption_gap_normalized", normalised("adoption_gap"))
-            .withColumn("usage_intensity_gap_normalized", normalised("usage_intensity_gap"))
-            .withColumn("retention_rate_normalized", F.col("retention_rate"))
-            .select(*STICKINESS_COLUMNS))
+def stickiness_by_row(popularity: DataFrame) -> DataFrame:
+    """Popularity rows with their feature's stickiness columns, without a self-join.
+
+    Each row reads both statuses of its feature through a window partitioned by
+    feature, so the popularity plan (and the usage work under it) runs once. The
+    largest absolute gap is taken over all rows, which equals the maximum over
+    features because both rows of a feature carry the same gap.
+    """
+    by_feature = Window.partitionBy("feature_name")
+
+    def pick(status, c):
+        return F.coalesce(F.max(F.when(F.col("customer_status") == status, F.col(c))).over(by_feature), F.lit(0))
+
+    return _with_gaps(popularity.select("*", *_status_values(pick)), Window.partitionBy())
 
 
 # Score cut-offs (inclusive) for the popularity and stickiness bands, highest first.
@@ -163,21 +186,31 @@ RETENTION_COLUMNS = [
 ]
 
 
-def retention_metrics(popularity: DataFrame, stickiness: DataFrame) -> DataFrame:
+def retention_metrics(popularity: DataFrame, stickiness: DataFrame | None = None) -> DataFrame:
     """Feature retention mart: popularity and stickiness scores with category bands.
 
-    Bands compare unrounded scores; a NULL score falls in the lowest band.
+    Bands compare unrounded scores; a NULL score falls in the lowest band. Without
+    ``stickiness`` it is derived from ``popularity`` in the same plan
+    (:func:`stickiness_by_row`), so the usage behind popularity is read once.
     """
+    if stickiness is None:
+        joined = (stickiness_by_row(popularity).where(F.col("feature_name").isNotNull())
+                  .withColumnRenamed("adoption_gap", "_gap").withColumnRenamed("usage_intensity_gap", "_igap")
+                  .withColumnRenamed("retention_rate", "_rr"))
+        return _retention_columns(joined)
     s = stickiness.select("feature_name", F.col("adoption_gap").alias("_gap"),
                           F.col("usage_intensity_gap").alias("_igap"),
                           F.col("retention_rate").alias("_rr"),
                           "adoption_gap_normalized", "usage_intensity_gap_normalized")
+    return _retention_columns(popularity.where(F.col("feature_name").isNotNull()).join(s, "feature_name", "inner"))
+
+
+def _retention_columns(joined: DataFrame) -> DataFrame:
     p_raw = (F.col("penetration_rate") + F.col("usage_intensity_score")
              + F.col("duration_engagement_score") + F.col("frequency_consistency_score")) / 4.0
     s_raw = (0.4 * F.col("adoption_gap_normalized") + 0.3 * F.col("usage_intensity_gap_normalized")
              + 0.3 * F.col("_rr"))
-    return (popularity.where(F.col("feature_name").isNotNull())
-            .join(s, "feature_name", "inner")
+    return (joined
             .withColumn("_p", p_raw).withColumn("_s", s_raw)
             .select(surrogate_key("customer_status", "feature_name").alias("retention_metrics_key"),
                     "customer_status", "feature_name", "is_beta_feature", "users_count",

@@ -8,6 +8,7 @@ model); uniqueness and accepted-values checks are one grouped aggregate each.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -119,6 +120,36 @@ def _row_level_failures(c: Check) -> Column:
     return count_if(c.row_predicate())
 
 
+def _model_failures(df: DataFrame, model_checks: list[Check]) -> dict[str, int]:
+    """Failure counts of all checks on one model (one or two passes over it)."""
+    failures: dict[str, int] = {}
+    unique_cols = sorted({c.column for c in model_checks if c.kind == "unique"})
+    folded = {c.name for c in model_checks if c.kind == "not_null" and c.column in unique_cols}
+    rest = [c for c in model_checks if c.kind != "unique" and c.name not in folded]
+    passes = len(unique_cols) + (1 if rest else 0)
+    if passes > 1:
+        df = df.persist()
+    try:
+        for col in unique_cols:
+            counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+            r = counts.agg(count_if(F.col(col).isNotNull() & (F.col("_n") > 1)).alias("dups"),
+                           F.coalesce(F.sum(F.when(F.col(col).isNull(), F.col("_n"))), F.lit(0))
+                           .cast("long").alias("nulls")).first()
+            for c in model_checks:
+                if c.kind == "unique" and c.column == col:
+                    failures[c.name] = r["dups"]
+                if c.name in folded and c.column == col:
+                    failures[c.name] = r["nulls"]
+        if rest:
+            r = df.agg(*[_row_level_failures(c).alias(f"_c{i}") for i, c in enumerate(rest)]).first()
+            for i, c in enumerate(rest):
+                failures[c.name] = int(r[f"_c{i}"] or 0)
+    finally:
+        if passes > 1:
+            df.unpersist()
+    return failures
+
+
 def quality_report(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Failures, severity and status (pass / fail / warn) for every check.
 
@@ -136,36 +167,13 @@ def quality_report(models: Mapping[str, DataFrame], checks: Sequence[Check]) ->
             raise ValueError(f"severity of {c.name} must be error or warn")
         if c.kind not in CHECK_KINDS:
             raise ValueError(f"unknown check kind {c.kind!r}")
-    failures: dict[str, int] = {}
     by_model: dict[str, list[Check]] = {}
     for c in checks:
         by_model.setdefault(c.model, []).append(c)
-    for model, model_checks in by_model.items():
-        unique_cols = sorted({c.column for c in model_checks if c.kind == "unique"})
-        folded = {c.name for c in model_checks if c.kind == "not_null" and c.column in unique_cols}
-        rest = [c for c in model_checks if c.kind != "unique" and c.name not in folded]
-        df = models[model]
-        passes = len(unique_cols) + (1 if rest else 0)
-        if passes > 1:
-            df = df.persist()
-        try:
-            for col in unique_cols:
-                counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-                r = counts.agg(count_if(F.col(col).isNotNull() & (F.col("_n") > 1)).alias("dups"),
-                               F.coalesce(F.sum(F.when(F.col(col).isNull(), F.col("_n"))), F.lit(0))
-                               .cast("long").alias("nulls")).first()
-                for c in model_checks:
-                    if c.kind == "unique" and c.column == col:
-                        failures[c.name] = r["dups"]
-                    if c.name in folded and c.column == col:
-                        failures[c.name] = r["nulls"]
-            if rest:
-                r = df.agg(*[_row_level_failures(c).alias(f"_c{i}") for i, c in enumerate(rest)]).first()
-                for i, c in enumerate(rest):
-                    failures[c.name] = int(r[f"_c{i}"] or 0)
-        finally:
-            if passes > 1:
-                df.unpersist()
+    failures: dict[str, int] = {}
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(by_model)))) as pool:
+        for part in pool.map(lambda item: _model_failures(models[item[0]], item[1]), by_model.items()):
+            failures.update(part)
     spark = next(iter(models.values())).sparkSession
     rows = [(c.name, c.model, c.severity, int(failures[c.name]),
              "pass" if failures[c.name] == 0 else ("warn" if c.severity == "warn" else "fail")) for c in checks]

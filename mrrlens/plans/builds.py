@@ -120,7 +120,7 @@ def crm_model_build(spark: SparkSession, data_dir: str, target: str | None = Non
 
     afu = product.account_feature_usage(usage, subs, acc)
     pop = product.feature_popularity(afu, acc)
-    put("retention_metrics", product.retention_metrics(pop, product.feature_stickiness(pop)))
+    put("retention_metrics", product.retention_metrics(pop))
     return spark.createDataFrame(published, "model string, kind string, row_count bigint")
 
 
@@ -135,7 +135,7 @@ def _checked_models(spark: SparkSession, data_dir: str, as_of: str) -> dict[str,
         support.support_by_account(models["stg_support_tickets"], as_of))
     pop = product.feature_popularity(product.account_feature_usage(
         models["stg_feature_usage"], models["stg_subscriptions"], models["stg_accounts"]), models["stg_accounts"])
-    models["retention_metrics"] = product.retention_metrics(pop, product.feature_stickiness(pop))
+    models["retention_metrics"] = product.retention_metrics(pop)
     return models
 
 

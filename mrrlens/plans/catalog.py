@@ -193,8 +193,7 @@ def feature_stickiness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature retention mart with popularity and stickiness bands."""
-    pop = feature_popularity(spark, data_dir)
-    return product.retention_metrics(pop, product.feature_stickiness(pop))
+    return product.retention_metrics(feature_popularity(spark, data_dir))
 
 
 def retention_measures(spark: SparkSession, data_dir: str, by=("customer_status",),
