@@ -91,3 +91,15 @@ def test_approximate_counts_within_bounds(spark, mid_dir):
     for r in catalog.approx_feature_users(spark, mid_dir).collect():
         want = users[(r.customer_status, r.feature_name)]
         assert r.approx_users == want if want < 100 else abs(r.approx_users - want) <= 0.05 * want
+
+
+def test_calendars(spark):
+    from mrrlens.operators import calendars
+    days = {r.date_day.isoformat(): r for r in calendars.day_spine(spark, "2022-01-01", "2023-01-02").collect()}
+    assert (days["2022-01-01"].date_week, days["2022-01-01"].date_day_of_week) == (0, 7)
+    assert (days["2023-01-01"].date_week, days["2023-01-01"].date_day_of_week) == (1, 1)
+    assert "2023-01-02" not in days and len(days) == 366
+    assert days["2022-05-17"].date_quarter_start.isoformat() == "2022-04-01"
+    months = [r.month_start.isoformat() for r in calendars.month_spine(spark, "2023-01-31", "2023-03-01").collect()]
+    assert months == ["2023-01-01", "2023-02-01", "2023-03-01"]
+    assert calendars.month_spine(spark, "2023-05-01", "2023-03-01").count() == 0
