@@ -279,3 +279,64 @@ def approx_monthly_active_counts(fact: DataFrame, lg_k: int = HLL_LG_K) -> DataF
     return fact.groupBy("month_start").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("subscription_id", lg_k)).alias("approx_subscriptions"),
         F.hll_sketch_estimate(F.hll_sketch_agg("account_id", lg_k)).alias("approx_accounts"))
+
+
+BRIDGE_COLUMNS = [
+    "month_start", "starting_mrr", "new_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr",
+    "reactivation_mrr", "ending_mrr", "net_mrr_change", "accounts_new", "accounts_expanded",
+    "accounts_contracted", "accounts_churned", "accounts_reactivated",
+]
+
+
+def mrr_bridge(fact: DataFrame) -> DataFrame:
+    """Monthly MRR movements per account: new, expansion, contraction, churn, reactivation.
+
+    An account's MRR in a month is the sum of its paid rows of the fact. Each month
+    compares it with the account's MRR in the previous calendar month (0 when absent):
+    new is the first month with positive MRR, reactivation a later return from 0,
+    expansion and contraction the change between two positive months, churn a drop to
+    0. Every account-month row is paired with its next month by emitting a shadow row
+    one month later and grouping once, so gaps need no calendar and no lag. Months
+    after the fact's last month are not reported. Law: starting + new + reactivation +
+    expansion - contraction - churned = ending.
+    """
+    paid = (fact.where(is_false("is_trial") & F.col("account_id").isNotNull())
+            .groupBy("account_id", "month_start")
+            .agg(exact_sum("calculated_mrr").alias("_mrr")))
+    last = fact.agg(F.max("month_start").alias("_last"))
+    paired = (paid.select("account_id", "month_start", F.col("_mrr").alias("_cur"), F.lit(0.0).alias("_prev"))
+              .unionByName(paid.select("account_id", F.add_months("month_start", 1).alias("month_start"),
+                                       F.lit(0.0).alias("_cur"), F.col("_mrr").alias("_prev")))
+              .crossJoin(F.broadcast(last))
+              .where(F.col("month_start") <= F.col("_last"))
+              .groupBy("account_id", "month_start")
+              .agg(F.sum("_cur").alias("cur"), F.sum("_prev").alias("prev")))
+    first = F.min(F.when(F.col("cur") > 0, F.col("month_start"))).over(Window.partitionBy("account_id"))
+    cur, prev = F.coalesce(F.col("cur"), F.lit(0.0)), F.coalesce(F.col("prev"), F.lit(0.0))
+    moved = paired.select(
+        "month_start", cur.alias("cur"), prev.alias("prev"),
+        ((prev <= 0) & (cur > 0) & (F.col("month_start") == first)).alias("_new"),
+        ((prev <= 0) & (cur > 0) & (F.col("month_start") > first)).alias("_back"),
+        ((prev > 0) & (cur > prev)).alias("_up"),
+        ((cur > 0) & (cur < prev)).alias("_down"),
+        ((prev > 0) & (cur <= 0)).alias("_gone"))
+
+    def total(cond, value):
+        return exact_sum(F.when(cond, value).otherwise(F.lit(0.0)))
+
+    c, p = F.col("cur"), F.col("prev")
+    return (moved.groupBy("month_start").agg(
+        exact_sum("prev").alias("starting_mrr"),
+        total(F.col("_new"), c).alias("new_mrr"),
+        total(F.col("_up"), c - p).alias("expansion_mrr"),
+        total(F.col("_down"), p - c).alias("contraction_mrr"),
+        total(F.col("_gone"), p).alias("churned_mrr"),
+        total(F.col("_back"), c).alias("reactivation_mrr"),
+        exact_sum("cur").alias("ending_mrr"),
+        count_if(F.col("_new")).alias("accounts_new"),
+        count_if(F.col("_up")).alias("accounts_expanded"),
+        count_if(F.col("_down")).alias("accounts_contracted"),
+        count_if(F.col("_gone")).alias("accounts_churned"),
+        count_if(F.col("_back")).alias("accounts_reactivated"))
+        .withColumn("net_mrr_change", F.col("ending_mrr") - F.col("starting_mrr"))
+        .select(*BRIDGE_COLUMNS))

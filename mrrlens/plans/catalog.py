@@ -390,3 +390,8 @@ def monthly_ticket_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_ticket_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and predicted topic: tickets, share, satisfaction, escalations."""
     return ticket_reports.account_ticket_topics(classify_tickets(spark, data_dir))
+
+
+def mrr_bridge(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Monthly MRR movements: new, expansion, contraction, churned and reactivated MRR."""
+    return revenue.mrr_bridge(subscription_months(spark, data_dir, as_of))

@@ -103,3 +103,25 @@ def test_calendars(spark):
     months = [r.month_start.isoformat() for r in calendars.month_spine(spark, "2023-01-31", "2023-03-01").collect()]
     assert months == ["2023-01-01", "2023-02-01", "2023-03-01"]
     assert calendars.month_spine(spark, "2023-05-01", "2023-03-01").count() == 0
+
+
+def test_mrr_bridge_movements_and_law(spark, mid_dir):
+    subs = subscriptions(spark, [
+        ("s1", "a1", "2023-01-10", "2023-02-20", "Pro", 1, 100, False),
+        ("s2", "a1", "2023-02-01", "2023-02-28", "Pro", 1, 50, False),
+        ("s3", "a1", "2023-04-05", "2023-05-10", "Basic", 1, 80, False),
+        ("s4", "a2", "2023-03-01", "2023-05-31", "Enterprise", 1, 200, False),
+        ("s5", "a2", "2023-05-01", "2023-05-02", "Pro", 1, 0, True),
+    ])
+    got = {r.month_start.isoformat()[:7]: r for r in revenue.mrr_bridge(revenue.subscription_months(subs)).collect()}
+    assert sorted(got) == ["2023-01", "2023-02", "2023-03", "2023-04", "2023-05"]
+    assert (got["2023-01"].new_mrr, got["2023-01"].ending_mrr) == (100.0, 100.0)
+    assert (got["2023-02"].expansion_mrr, got["2023-02"].accounts_expanded) == (50.0, 1)
+    assert (got["2023-03"].churned_mrr, got["2023-03"].new_mrr, got["2023-03"].ending_mrr) == (150.0, 200.0, 200.0)
+    assert (got["2023-04"].reactivation_mrr, got["2023-04"].accounts_reactivated) == (80.0, 1)
+    assert got["2023-05"].net_mrr_change == 0.0 and got["2023-05"].contraction_mrr == 0.0
+    from mrrlens.plans import catalog
+    for r in catalog.mrr_bridge(spark, mid_dir).collect():
+        moved = (r.starting_mrr + r.new_mrr + r.reactivation_mrr + r.expansion_mrr
+                 - r.contraction_mrr - r.churned_mrr)
+        assert abs(moved - r.ending_mrr) <= 1e-6 * max(1.0, abs(r.ending_mrr))
