@@ -340,3 +340,45 @@ def mrr_bridge(fact: DataFrame) -> DataFrame:
         count_if(F.col("_back")).alias("accounts_reactivated"))
         .withColumn("net_mrr_change", F.col("ending_mrr") - F.col("starting_mrr"))
         .select(*BRIDGE_COLUMNS))
+
+
+COHORT_COLUMNS = [
+    "cohort_month", "month_start", "months_since_start", "cohort_accounts", "active_accounts",
+    "starting_mrr", "mrr", "net_revenue_retention", "logo_retention",
+]
+
+
+def cohort_revenue_retention(fact: DataFrame) -> DataFrame:
+    """Net revenue and logo retention of paid cohorts by month since their first payment.
+
+    An account's cohort is its first month with positive paid MRR. For every cohort and
+    every month from its start to the fact's last month: the cohort's MRR that month
+    over its MRR in the first month (r4), and the share of its accounts still paying
+    (r4). Cohort months come from one small expansion per cohort (a few hundred rows
+    at most), joined to per-(cohort, month) totals; months where the whole cohort has
+    churned appear with zero MRR.
+    """
+    paid = (fact.where(is_false("is_trial") & F.col("account_id").isNotNull())
+            .groupBy("account_id", "month_start")
+            .agg(exact_sum("calculated_mrr").alias("_mrr")))
+    firsts = paid.where(F.col("_mrr") > 0).groupBy("account_id").agg(F.min("month_start").alias("cohort_month"))
+    totals = (paid.join(firsts, "account_id", "inner")
+              .where(F.col("month_start") >= F.col("cohort_month"))
+              .groupBy("cohort_month", "month_start")
+              .agg(exact_sum("_mrr").alias("mrr"), count_if(F.col("_mrr") > 0).alias("active_accounts")))
+    last = fact.agg(F.max("month_start").alias("_last"))
+    grid = (firsts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_accounts"))
+            .crossJoin(F.broadcast(last))
+            .select("cohort_month", "cohort_accounts",
+                    F.explode(_month_range(F.col("cohort_month"), F.col("_last"))).alias("month_start")))
+    start = totals.where(F.col("month_start") == F.col("cohort_month")) \
+        .select("cohort_month", F.col("mrr").alias("starting_mrr"))
+    out = (grid.join(totals, ["cohort_month", "month_start"], "left")
+           .join(start, "cohort_month", "left")
+           .withColumn("mrr", F.coalesce("mrr", F.lit(0.0)))
+           .withColumn("active_accounts", F.coalesce("active_accounts", F.lit(0)).cast("long"))
+           .withColumn("months_since_start",
+                       F.months_between("month_start", "cohort_month").cast("int"))
+           .withColumn("net_revenue_retention", round_half_away(ratio("mrr", "starting_mrr"), 4))
+           .withColumn("logo_retention", round_half_away(ratio("active_accounts", "cohort_accounts"), 4)))
+    return out.select(*COHORT_COLUMNS)

@@ -125,3 +125,21 @@ def test_mrr_bridge_movements_and_law(spark, mid_dir):
         moved = (r.starting_mrr + r.new_mrr + r.reactivation_mrr + r.expansion_mrr
                  - r.contraction_mrr - r.churned_mrr)
         assert abs(moved - r.ending_mrr) <= 1e-6 * max(1.0, abs(r.ending_mrr))
+
+
+def test_cohort_revenue_retention(spark):
+    subs = subscriptions(spark, [
+        ("s1", "a1", "2023-01-10", "2023-02-20", "Pro", 1, 100, False),
+        ("s3", "a1", "2023-04-05", "2023-05-10", "Basic", 1, 80, False),
+        ("s4", "a2", "2023-01-01", "2023-02-28", "Enterprise", 1, 200, False),
+        ("s6", "a3", "2023-03-01", "2023-05-31", "Pro", 1, 50, False),
+    ])
+    rows = {(r.cohort_month.isoformat()[:7], r.month_start.isoformat()[:7]): r
+            for r in revenue.cohort_revenue_retention(revenue.subscription_months(subs)).collect()}
+    jan = [rows[("2023-01", m)] for m in ("2023-01", "2023-02", "2023-03", "2023-04", "2023-05")]
+    assert [r.months_since_start for r in jan] == [0, 1, 2, 3, 4]
+    assert jan[0].cohort_accounts == 2 and jan[0].starting_mrr == 300.0
+    assert [r.mrr for r in jan] == [300.0, 300.0, 0.0, 80.0, 80.0]
+    assert [r.logo_retention for r in jan] == [1.0, 1.0, 0.0, 0.5, 0.5]
+    assert jan[3].net_revenue_retention == round(80 / 300, 4)
+    assert rows[("2023-03", "2023-05")].net_revenue_retention == 1.0
