@@ -400,3 +400,8 @@ def mrr_bridge(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -
 def cohort_revenue_retention(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Net revenue and logo retention of paid cohorts by month since first payment."""
     return revenue.cohort_revenue_retention(subscription_months(spark, data_dir, as_of))
+
+
+def classification_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of tickets per predicted topic and its change from the previous month."""
+    return ticket_reports.classification_drift(classify_tickets(spark, data_dir))
