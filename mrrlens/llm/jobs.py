@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, personal_data, secret_scan, spans, url_filter
+from . import byte_bpe, packing, personal_data, quality_rules, secret_scan, spans, toxicity, url_filter
 
 #: Verdicts on known sites; the longest name that fits a URL decides.
 SITES = (url_filter.site_rule("net/", "block"), url_filter.site_rule("example.net/en/", "allow"),
@@ -60,3 +60,32 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *_counts(F.col("spans"), kinds),
                         _sha256(spans.joined(known, kinds, by_kind=False)).alias("base_sha256"),
                         spans.joined(F.col("spans"), (*kinds, secret_scan.ENTROPY_KIND), by_kind=False).alias("spans"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts and verdict of every document, with cutoffs learned per language."""
+    return quality_rules.judge_quality(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))
+
+
+def _is_held_out(doc_id: Column) -> Column:
+    """A fifth of all documents, by a checksum of their id."""
+    return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(5)) == 0
+
+
+def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that a toxicity model may learn from: all but the held-out fifth."""
+    return _read(spark, data_dir, "labels").filter(~_is_held_out(F.col("doc_id")))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that never sees the labels of the held-out fifth."""
+    documents = _read(spark, data_dir, "documents")
+    scored = toxicity.score(documents, toxicity.train(documents, toxicity_labels(spark, data_dir)))
+    return scored.select("doc_id", F.coalesce(_is_held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's tokens in training sequences of 4096 tokens."""
+    packed = packing.pack(_read(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"), keep_ids=False)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

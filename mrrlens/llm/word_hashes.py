@@ -21,10 +21,11 @@ _ROWS_AT_ONCE = 1 << (64 - SHINGLE_BITS - 1)
 
 
 class Words(NamedTuple):
-    """Words of some texts in reading order: row of the text, first byte, hash."""
+    """Words of some texts in reading order: row of the text, first and last byte, hash."""
 
     row: np.ndarray
     start: np.ndarray
+    end: np.ndarray
     hash: np.ndarray
 
 
@@ -85,7 +86,8 @@ class WordHasher:
 
     def words(self, data: np.ndarray, bounds: np.ndarray) -> Words:
         if not len(data):
-            return Words(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))
+            none = np.empty(0, np.int64)
+            return Words(none, none, none, none.astype(np.uint64))
         self._grow(len(data))
         inside = ~self.is_break[data]
         first = inside.copy()
@@ -95,10 +97,16 @@ class WordHasher:
         last = inside.copy()
         last[:-1] &= ~inside[1:] | first[1:]
         start, end = np.flatnonzero(first), np.flatnonzero(last)
-        sums = np.cumsum(self.values[data] * self.powers[:len(data)])
-        before = np.where(start > 0, sums[np.maximum(start, 1) - 1], np.uint64(0))
-        hashes = mixed((sums[end] - before) * self.inverse[start])
-        return Words(np.searchsorted(bounds, start, "right") - 1, start, hashes)
+        self.sums = np.cumsum(self.values[data] * self.powers[:len(data)])
+        return Words(np.searchsorted(bounds, start, "right") - 1, start, end, self._hashes(start, end))
+
+    def _hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        before = np.where(start > 0, self.sums[np.maximum(start, 1) - 1], np.uint64(0))
+        return mixed((self.sums[end] - before) * self.inverse[start])
+
+    def beginnings(self, words: Words, length: int) -> np.ndarray:
+        """Hashes of the first ``length`` bytes of the words that :meth:`words` found last."""
+        return self._hashes(words.start, np.minimum(words.start + length - 1, words.end)) ^ np.uint64(length)
 
 
 def shingles(words: Words, rows: int, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
