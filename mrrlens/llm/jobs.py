@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, packing, personal_data, quality_rules, secret_scan, spans, toxicity, url_filter
+from . import byte_bpe, near_duplicates, packing, personal_data, quality_rules, secret_scan, spans, toxicity, url_filter
 
 #: Verdicts on known sites; the longest name that fits a URL decides.
 SITES = (url_filter.site_rule("net/", "block"), url_filter.site_rule("example.net/en/", "allow"),
@@ -89,3 +89,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document's tokens in training sequences of 4096 tokens."""
     packed = packing.pack(_read(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"), keep_ids=False)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shingle count and near-duplicate group of every document."""
+    return near_duplicates.group_near_duplicates(_read(spark, data_dir, "documents"))

@@ -266,3 +266,38 @@ def find_personal_data(documents: DataFrame, potentials: Potentials | None = Non
     marked = scan_texts(documents, lambda: data_scanner(potentials, least), id_column, text_column)
     plain = F.transform("spans", lambda s: F.struct(F.ltrim(s["kind"], F.lit(ADDED)).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     return marked.select(id_column, F.filter("spans", lambda s: ~s["kind"].startswith(ADDED)).alias("known"), plain.alias("spans"))
+
+
+def redact(documents: DataFrame, potentials: Potentials | None = None, least: float = 0.5, text_column: str = "text") -> DataFrame:
+    """The documents with personal data replaced by its kind, such as ``[EMAIL]``; other columns stay as they are.
+
+    Finds the same spans as :func:`find_personal_data`; overlapping ones are replaced together. A
+    NULL text stays NULL. No text is shuffled.
+    """
+    shared = tuple(potentials or learn_potentials(documents, text_column))
+    at = documents.columns.index(text_column)
+
+    def clean(text: str | None, spans: list[Span]) -> str | None:
+        for kind, start, end in sorted(_united(spans), key=lambda s: -s[1]):
+            text = f"{text[:start]}[{kind.strip(ADDED).upper()}]{text[end:]}"
+        return text
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scanner = data_scanner(Potentials(*shared), least)
+        for batch in batches:
+            texts = batch.column(at).to_pylist()
+            new = pa.array(map(clean, texts, scanner([text or "" for text in texts])), batch.schema.field(at).type)
+            yield pa.RecordBatch.from_arrays([new if i == at else column for i, column in enumerate(batch.columns)], names=batch.schema.names)
+
+    return documents.mapInArrow(run, documents.schema)
+
+
+def _united(spans: list[Span]) -> list[Span]:
+    """Spans without overlaps; overlapping ones become one of the first one's kind."""
+    out: list[Span] = []
+    for kind, start, end in sorted(spans, key=lambda s: s[1:]):
+        if out and start < out[-1][2]:
+            out[-1] = (out[-1][0], out[-1][1], max(end, out[-1][2]))
+        else:
+            out.append((kind, start, end))
+    return out

@@ -10,7 +10,7 @@ import re
 
 import numpy as np
 
-from mrrlens.llm.personal_data import find_personal_data, marginals
+from mrrlens.llm.personal_data import find_personal_data, marginals, redact
 
 from .rows import ODD_TEXTS, documents, random_texts
 
@@ -64,3 +64,12 @@ def test_messages_give_exact_marginals_on_a_chain():
 
 def test_empty_table(spark):
     assert find_personal_data(documents(spark, [])).count() == 0
+
+
+def test_redacted_texts_hold_no_known_data(spark):
+    texts = [None, "", "write to a.b@mail.de or a.b (at) mail.de", "host 10.0.0.1, card 4111 1111 1111 1111."]
+    docs = documents(spark, texts)
+    clean = redact(docs)
+    assert clean.columns == docs.columns
+    assert [r.text for r in clean.orderBy("doc_id").collect()] == [
+        None, "", "write to [EMAIL] or [EMAIL]", "host [IP], card [CARD]."]
