@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, near_duplicates, packing, personal_data, quality_rules, secret_scan, spans, toxicity, url_filter
+from . import (byte_bpe, exact_top_k, language_model_scores, near_duplicates, packing, personal_data, quality_rules, secret_scan, spans,
+               toxicity, url_filter)
 
 #: Verdicts on known sites; the longest name that fits a URL decides.
 SITES = (url_filter.site_rule("net/", "block"), url_filter.site_rule("example.net/en/", "allow"),
@@ -94,3 +95,14 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shingle count and near-duplicate group of every document."""
     return near_duplicates.group_near_duplicates(_read(spark, data_dir, "documents"))
+
+
+def target_domain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much closer every document is to the benchmark's passages than to the corpus."""
+    return language_model_scores.score(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best inner products for every fiftieth vector, against all vectors."""
+    vectors = _read(spark, data_dir, "embeddings")
+    return exact_top_k.top_k(vectors, vectors.filter(F.col("vec_id") % 50 == 0))
