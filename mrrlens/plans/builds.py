@@ -1,13 +1,14 @@
 """Batch jobs that publish tables: ingest, full model rebuild, checks and publishing.
 
-Outputs go under ``target`` (a shared folder); when it is not given, a fresh folder
-under the session's work root is used (see :func:`mrrlens.session.work_root`). Tables
+Outputs go under ``target`` (a shared folder); when it is not given, a folder of the
+job and the data set under the session's work root is used (see :func:`mrrlens.session.work_root`). Tables
 are published as committed versions (:mod:`mrrlens.sources.sinks`), so a rerun after a
 stop never exposes a partial or doubled table.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import DEFAULT_AS_OF
 from ..operators import churn, conversion, product, quality, revenue, staging, support, ticket_reports
-from ..session import new_run_folder, work_root
+from ..session import work_root
 from ..sources import CRM_SOURCES, materialize, publish_table, read_raw, read_table
 from . import catalog
 from .data_tests import declared_checks
@@ -40,8 +41,12 @@ _STAGERS = {
 CHURN_LAYOUT = ("customer_churn_flag", "plan_tier", "country")
 
 
-def _target(spark: SparkSession, target: str | None, purpose: str) -> str:
-    return target.rstrip("/") if target else new_run_folder(spark, purpose)
+def _target(spark: SparkSession, target: str | None, purpose: str, data_dir: str) -> str:
+    """``target``, or one lasting folder per job and data folder."""
+    if target:
+        return target.rstrip("/")
+    data = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/{purpose}/{data}"
 
 
 def crm_source_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -50,7 +55,7 @@ def crm_source_ingest(spark: SparkSession, data_dir: str, target: str | None = N
     Row counts come from the written Parquet footers; unparsable ticket times are
     counted and logged.
     """
-    root = _target(spark, target, "crm_ingest")
+    root = _target(spark, target, "crm_ingest", data_dir)
     rows = []
     for raw_name in CRM_SOURCES:
         raw = read_raw(spark, data_dir, raw_name)
@@ -78,7 +83,7 @@ def crm_model_build(spark: SparkSession, data_dir: str, target: str | None = Non
     versions and downstream models read the written tables, so shared intermediates
     (the subscription-month fact, monthly rollups) are computed once.
     """
-    root = _target(spark, target, "crm_models")
+    root = _target(spark, target, "crm_models", data_dir)
     published: list[tuple[str, str, int]] = []
 
     def put(name: str, df: DataFrame, cluster_by=()) -> DataFrame:
@@ -169,7 +174,7 @@ def quality_report(spark: SparkSession, data_dir: str, checks=None, as_of: str =
 def churn_analysis_publish(spark: SparkSession, data_dir: str, target: str | None = None,
                            as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Write the churn profile laid out by churn flag, plan tier and country; read it back."""
-    root = _target(spark, target, "churn_analysis")
+    root = _target(spark, target, "churn_analysis", data_dir)
     df = catalog.customer_churn_analysis(spark, data_dir, as_of)
     publish_table(df, root, "customer_churn_analysis", cluster_by=CHURN_LAYOUT)
     return read_table(spark, root, "customer_churn_analysis")
@@ -183,7 +188,7 @@ def ticket_classification_run(spark: SparkSession, data_dir: str, target: str |
     confidence are logged.
     """
     work_root(spark)
-    root = _target(spark, target, "ticket_classification")
+    root = _target(spark, target, "ticket_classification", data_dir)
     tickets = catalog.stage_support_tickets(spark, data_dir)
     counts = tickets.agg(F.count(F.lit(1)).alias("n"),
                          F.count(F.when(F.col("ticket_id").isNull(), 1)).alias("rejected")).first()

@@ -318,31 +318,9 @@ def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_model.tfidf_features(stage_support_tickets(spark, data_dir))
 
 
-# Finished classification runs of this process, per session and data folder. The gated
-# rows are a written table, so an entry holds a file reference and the fitted model's
-# parameters, never the data. The key includes the ticket file's size and modification
-# time, so a changed table is classified again.
-_CLASSIFIED: dict = {}
-
-
-def _file_signature(spark: SparkSession, path: str) -> tuple:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(p)
-    return (summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime())
-
-
 def _classified(spark: SparkSession, data_dir: str):
-    from ..sources import table_path
-    key = (id(spark), data_dir.rstrip("/"),
-           _file_signature(spark, table_path(data_dir, "crm_support_tickets")))
     tickets = stage_support_tickets(spark, data_dir)
-    if key not in _CLASSIFIED:
-        gated, model = ticket_reports.classify_with_details(tickets)
-        _CLASSIFIED[key] = (gated, model)
-    gated, model = _CLASSIFIED[key]
-    return tickets, gated, model
+    return tickets, *ticket_reports.classify_with_details(tickets)
 
 
 def train_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:

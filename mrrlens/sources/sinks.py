@@ -1,7 +1,7 @@
 """Publishing tables so that readers only ever see complete versions.
 
 A published table is a folder ``<root>/<name>/`` holding one sub-folder per version
-(``v<UTC time>-<random>``). A version becomes visible when Spark commits it, which
+(``v0000000001`` and so on). A version becomes visible when Spark commits it, which
 writes the ``_SUCCESS`` marker; readers take the newest committed version. A job
 stopped mid-write leaves an uncommitted folder that no reader picks, so every table is
 either fully old or fully new, never partial or doubled, on HDFS and object stores
@@ -11,10 +11,9 @@ retention policy.
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -43,6 +42,22 @@ def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     return versions[-1] if versions else None
 
 
+def _claim_version(spark: SparkSession, table: str) -> str:
+    """The next version number, claimed with a marker file that only one writer can create."""
+    fs, base = _fs_and_path(spark, table)
+    names = [s.getPath().getName() for s in fs.listStatus(base)] if fs.exists(base) else []
+    number = max((int(n.strip("_v")) for n in names if n.strip("_v").isdigit()), default=0)
+    while True:
+        number += 1
+        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/_v{number:010d}")
+        try:
+            fs.create(marker, False).close()
+            return f"v{number:010d}"
+        except Py4JJavaError:
+            if not fs.exists(marker):
+                raise
+
+
 def publish_table(df: DataFrame, root: str, name: str, partition_by: Sequence[str] = (),
                   cluster_by: Sequence[str] = ()) -> str:
     """Write ``df`` as a new version of table ``name`` and return the version path.
@@ -51,8 +66,8 @@ def publish_table(df: DataFrame, root: str, name: str, partition_by: Sequence[st
     each file covers a narrow slice of them and Parquet min/max statistics let
     filtered reads skip most files.
     """
-    version = f"v{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
-    path = f"{root.rstrip('/')}/{name}/{version}"
+    table = f"{root.rstrip('/')}/{name}"
+    path = f"{table}/{_claim_version(df.sparkSession, table)}"
     out = df
     if cluster_by:
         out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)

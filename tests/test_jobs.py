@@ -94,3 +94,9 @@ def test_monthly_support_stream_equals_batch(spark, small_dir, scratch_dir):
     want = catalog.monthly_support_metrics(spark, small_dir)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert len(committed_versions(spark, f"{run}/pub", "monthly_support_metrics")) >= 2
+
+
+def test_the_newest_of_quick_rewrites_is_read(spark, scratch_dir):
+    for i in range(12):
+        publish_table(spark.range(i, i + 1), scratch_dir, "quick")
+        assert read_table(spark, scratch_dir, "quick").first().id == i

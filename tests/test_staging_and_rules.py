@@ -121,3 +121,30 @@ def test_cues_and_usage_damping(spark):
     assert got["A"].usage_halved and got["A"].has_technical_hard_cue and got["A"].has_generic_help
     assert got["B"].has_how_to_near_help and not got["B"].usage_halved
     assert not got["C"].has_generic_help and not got["C"].usage_halved
+
+
+def test_rule_scores_worked_by_hand(spark):
+    """Made-up tickets; every expected score is worked out from the lexicon's weights."""
+    from mrrlens.operators import ticket_rules
+
+    rows = [("t1", None, None, None, None, None, "refund", "please send the invoice"),
+            ("t2", None, None, None, None, None, "the new app is broken", "not a bug"),
+            ("t3", None, None, None, None, None, "help", "dashboard timeout on export"),
+            ("t4", None, None, None, None, None, "help with the setup", "it had a timeout"),
+            ("t5", None, None, None, None, None, None, None)]
+    found = {r.ticket_id: r for r in ticket_rules.rule_scores(tickets(spark, rows)).collect()}
+    score = lambda t, topic: round(found[t][f"score_{topic}"], 6)
+    assert score("t1", "Billing_and_Payment") == 0.3 + 0.7
+    assert score("t2", "Technical_Issue") == 0.0  # 0.4 * 1.4 for broken, -0.3 for the negated bug, -0.3 for the penalty phrase
+    assert score("t3", "Technical_Issue") == round(3 * 0.7, 6) and score("t3", "Product_Usage") == 0.35  # generic help halves it
+    assert score("t4", "Product_Usage") == 0.4  # a how-to cue near help does not
+    assert all(score("t5", topic) == 0 for topic in ("Billing_and_Payment", "Technical_Issue"))
+
+
+def test_how_to_cue_has_at_most_four_words_between(spark):
+    from mrrlens.operators import ticket_rules
+
+    bodies = ["help a b c d tutorial", "help a b c d e tutorial", "help needed a b c d guide", "guide a b c d help", "guide a b c d e help", "helpful guide"]
+    rows = [(str(i), None, None, None, None, None, "", body) for i, body in enumerate(bodies)]
+    found = {r.ticket_id: r.has_how_to_near_help for r in ticket_rules.ticket_cues(tickets(spark, rows)).collect()}
+    assert [found[str(i)] for i in range(len(bodies))] == [True, False, True, True, False, False]
