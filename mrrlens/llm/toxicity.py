@@ -39,6 +39,10 @@ class Sentences(NamedTuple):
     feature: np.ndarray
     start: np.ndarray
 
+    def sizes(self) -> np.ndarray:
+        """How many features each sentence has."""
+        return np.diff(np.r_[self.first, len(self.feature)])
+
 
 class SentenceReader:
     """Cuts texts into sentences at ``.``, ``!``, ``?`` and line ends; sentences without a word are left out."""
@@ -82,28 +86,36 @@ def noisy_or(scores: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
     return -np.expm1(np.bincount(row, np.log1p(-np.minimum(scores, 1 - 1e-12)), rows))
 
 
-def fit(sentences: Sentences, toxic: np.ndarray, least_score: float = 4.0, steps: int = 100, decay: float = 1e-5) -> ToxicityModel:
-    """Fit sentence weights to document labels by gradient steps through the noisy-or (Adam).
+def fit(parts: list[tuple[Sentences, np.ndarray]], least_score: float = 4.0, steps: int = 100, decay: float = 1e-5) -> ToxicityModel:
+    """Fit sentence weights to document labels, given in parts, by gradient steps through the noisy-or (Adam).
 
     Only features that toxic documents hold more often than chance (by a standard score of
     ``least_score``) have weights. Their log odds among documents are the starting point.
     """
-    if not len(sentences.row) or not toxic.any():
+    toxic = np.concatenate([labels for _, labels in parts]) if parts else np.empty(0)
+    if not toxic.any():
         return ToxicityModel(np.zeros(FEATURES), -10.0)
-    size = np.diff(np.r_[sentences.first, len(sentences.feature)])
-    pairs = np.unique(np.repeat(sentences.row, size) * FEATURES + sentences.feature)
-    holders = np.bincount(pairs % FEATURES, minlength=FEATURES)
-    toxic_holders = np.bincount(pairs % FEATURES, toxic[pairs // FEATURES], FEATURES)
+    holders, toxic_holders = np.zeros(FEATURES), np.zeros(FEATURES)  # documents with each feature
+    for sentences, labels in parts:
+        pairs = np.unique(np.repeat(sentences.row.astype(np.int64), sentences.sizes()) * FEATURES + sentences.feature)
+        holders += np.bincount(pairs % FEATURES, minlength=FEATURES)
+        toxic_holders += np.bincount(pairs % FEATURES, labels[pairs // FEATURES], FEATURES)
     share = min(toxic.mean(), 1 - 1e-6)
     telling = toxic_holders - holders * share >= least_score * np.sqrt(holders * share * (1 - share) + 1)
     odds = np.log((toxic_holders + 0.5) / (holders - toxic_holders + 0.5)) - np.log(share / (1 - share))
     weights, bias = np.where(telling, odds, 0.0), -6.0
 
     # sentences without a telling feature all score alike: they are only counted
-    used = telling[sentences.feature]
-    owner, place = np.unique(np.repeat(np.arange(len(sentences.row)), size)[used], return_inverse=True)
-    feature, row = sentences.feature[used], sentences.row[owner]
-    plain = np.bincount(sentences.row, minlength=len(toxic)) - np.bincount(row, minlength=len(toxic))
+    features, places, rows, plain, texts, kept = [], [], [], [], 0, 0
+    for sentences, labels in parts:
+        used = telling[sentences.feature]
+        owner, place = np.unique(np.repeat(np.arange(len(sentences.row)), sentences.sizes())[used], return_inverse=True)
+        features.append(sentences.feature[used])
+        places.append(place + kept)
+        rows.append(sentences.row[owner] + texts)
+        plain.append(np.bincount(sentences.row, minlength=len(labels)) - np.bincount(sentences.row[owner], minlength=len(labels)))
+        texts, kept = texts + len(labels), kept + len(owner)
+    feature, place, row, plain = map(np.concatenate, (features, places, rows, plain))
     momentum, energy = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
     for step in range(1, steps + 1):
         scores, plain_score = _sigmoid(np.bincount(place, weights[feature], len(row)) + bias), _sigmoid(np.float64(bias))
@@ -137,14 +149,11 @@ def train(documents: DataFrame, labels: DataFrame, most_documents: int = 8000) -
                 arrays = (found.row, found.first, found.feature, part.column(1).to_numpy(zero_copy_only=False))
                 yield pa.record_batch([pa.array([a.astype(np.int32).tobytes()], pa.binary()) for a in arrays], names=["row", "first", "feature", "toxic"])
 
-    parts = [[np.frombuffer(x, np.int32).astype(np.int64) for x in part]
-             for part in texts.mapInArrow(read, "row binary, first binary, feature binary, toxic binary").collect()]
-    if not parts:
-        return ToxicityModel(np.zeros(FEATURES), -6.0)
-    rows, features = (np.cumsum([0, *(len(p[i]) for p in parts)]) for i in (3, 2))
-    joined = Sentences(np.concatenate([p[0] + n for p, n in zip(parts, rows)]), np.concatenate([p[1] + n for p, n in zip(parts, features)]),
-                       np.concatenate([p[2] for p in parts]), np.empty(0, np.int64))
-    return fit(joined, np.concatenate([p[3] for p in parts]))
+    parts = []
+    for row, first, feature, toxic in texts.mapInArrow(read, "row binary, first binary, feature binary, toxic binary").collect():
+        row, first, feature, toxic = (np.frombuffer(x, np.int32) for x in (row, first, feature, toxic))
+        parts.append((Sentences(row, first, feature, first), toxic))
+    return fit(parts)
 
 
 def score(documents: DataFrame, model: ToxicityModel, least: float = 0.5) -> DataFrame:
