@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from mrrlens.llm.byte_bpe import decode, encode, merge, read_ranks
+from mrrlens.llm.byte_bpe import Pairs, decode, encode, merge_all, merge_long, read_ranks
 
 from .rows import ODD_TEXTS, documents, random_texts
 
@@ -32,14 +32,21 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, path):
         assert bytes(row.decoded) == text.encode()
 
 
-def test_long_pieces_merge_like_short_ones(path):
-    ranks = read_ranks(path)
-    piece = "".join(random_texts(["ab", "the", "ion", "q", "aaa"], 30, 4)).encode()
+def merged_by_definition(piece, ranks):
     parts = [piece[i:i + 1] for i in range(len(piece))]
     while found := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
         at = min(found)[1]
         parts[at:at + 2] = [parts[at] + parts[at + 1]]
-    assert len(piece) > 100 and merge(piece, ranks) == [ranks[p] for p in parts]
+    return [ranks[p] for p in parts]
+
+
+def test_merging_many_pieces_or_a_long_one_follows_the_definition(path):
+    ranks = read_ranks(path)
+    pieces = [piece.encode() for piece in random_texts(["ab", "the", "ion", "q", "aaa", "\u00e9", "\u65e5"], 400, 1, 12) if piece]
+    assert [list(memoryview(ids).cast("i")) for ids in merge_all(pieces, Pairs(ranks))] == [merged_by_definition(p, ranks) for p in pieces]
+    assert merge_all([], Pairs(ranks)) == []
+    long = b"".join(pieces[:60])
+    assert len(long) > 100 and merge_long(long, ranks) == merged_by_definition(long, ranks)
 
 
 def test_empty_table(spark, path):
