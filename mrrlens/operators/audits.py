@@ -106,7 +106,10 @@ def account_record_counts(subscriptions: DataFrame, churn_events: DataFrame,
     c = (select_accounts(churn_events, account_ids).where(F.col("account_id").isNotNull())
          .groupBy("account_id").agg(F.count(F.lit(1)).alias("_churn")))
     counts = s.join(c, "account_id", "full")
-    if account_ids is not None and not isinstance(account_ids, DataFrame):
+    if isinstance(account_ids, DataFrame):
+        ids = account_ids.select(F.col(account_ids.columns[0]).alias("account_id")).where("account_id is not null").distinct()
+        counts = ids.join(counts, "account_id", "left")
+    elif account_ids is not None:
         ids = subscriptions.sparkSession.createDataFrame(
             [(i,) for i in sorted({str(a) for a in account_ids})], "account_id string")
         counts = ids.join(counts, "account_id", "left")

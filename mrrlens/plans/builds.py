@@ -37,8 +37,9 @@ _STAGERS = {
     "crm_feature_usage": staging.stage_feature_usage,
     "crm_support_tickets": staging.stage_support_tickets,
 }
-# Columns the churn profile is laid out by, so filtered reads touch few files.
-CHURN_LAYOUT = ("customer_churn_flag", "plan_tier", "country")
+# Columns the churn profile is laid out by, so filtered reads touch few files; the account
+# splits combinations that many accounts share.
+CHURN_LAYOUT = ("customer_churn_flag", "plan_tier", "country", "account_id")
 
 
 def _target(spark: SparkSession, target: str | None, purpose: str, data_dir: str) -> str:

@@ -7,13 +7,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the models rely on: UTC wall clock, adaptive execution (runtime broadcast
-# choice, partition coalescing and skew-join splitting) and Arrow for pandas batches.
+# choice, partition coalescing and skew-join splitting), Arrow for pandas batches, and
+# streaming state outside the executors' heap.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -32,14 +35,16 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, stream state and published tables.
 
     It is the cluster's ``spark.checkpoint.dir`` when set; otherwise a folder under
-    the session's warehouse location, which is shared storage on a cluster, is
-    registered as the checkpoint folder.
+    the session's warehouse location is registered as the checkpoint folder. On a
+    cluster a warehouse on a machine's own disk is refused: other machines can't read it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if warehouse.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = f"{warehouse}/_mrrlens_work"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import staging, support, ticket_rules
 from ..session import new_run_folder
-from ..sources import publish_table, read_table
+from ..sources import RAW_SCHEMAS, latest_version, publish_table, read_raw, read_table
 from .common import latest_per_key, read_raw_stream, write_batch_partition
 
 _USAGE_VALUES = [c for c in staging.FEATURE_USAGE_COLUMNS if c != "usage_id"]
@@ -44,7 +44,8 @@ def run_usage_staging(spark: SparkSession, data_dir: str, checkpoint: str, chang
 
 def staged_usage_from_changelog(spark: SparkSession, changelog: str) -> DataFrame:
     """Current staged usage: ids whose latest count is exactly one, with their row."""
-    latest = latest_per_key(spark.read.parquet(changelog), ["usage_id"])
+    changes = usage_staging_query(spark.createDataFrame([], RAW_SCHEMAS["crm_feature_usage"])).schema
+    latest = latest_per_key(spark.read.schema(changes.add("batch_id", "long")).parquet(changelog), ["usage_id"])
     return latest.where(F.col("copies") == 1).select("usage_id", *[F.col(f"row.{c}").alias(c)
                                                                    for c in _USAGE_VALUES])
 
@@ -134,7 +135,12 @@ def run_monthly_support_metrics(spark: SparkSession, data_dir: str, checkpoint:
 
 
 def stream_monthly_support_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain monthly support measures from a ticket stream; return the current table."""
+    """Maintain monthly support measures from a ticket stream; return the current table.
+
+    Without any ticket nothing is published, and the result is an empty table.
+    """
     run = new_run_folder(spark, "stream_monthly_support_metrics")
     run_monthly_support_metrics(spark, data_dir, f"{run}/checkpoint", f"{run}/changelog", f"{run}/published")
+    if latest_version(spark, f"{run}/published", "monthly_support_metrics") is None:
+        return support.monthly_support_metrics(staging.stage_support_tickets(read_raw(spark, data_dir, "crm_support_tickets"))).limit(0)
     return read_table(spark, f"{run}/published", "monthly_support_metrics")

@@ -76,6 +76,8 @@ def test_account_selection(spark, small_dir):
     counts = catalog.account_record_counts(spark, small_dir, ["A-missing"]).collect()
     assert sorted((r.metric, r.value) for r in counts) == [
         ("CHURN_EVENT_COUNT", "0"), ("ENDED_SUBSCRIPTION_COUNT", "0"), ("SUBSCRIPTION_COUNT", "0")]
+    missing = spark.createDataFrame([("A-missing",), ("A-missing",), (None,)], "id string")
+    assert sorted(catalog.account_record_counts(spark, small_dir, missing).collect()) == sorted(counts)
     ids = spark.createDataFrame([(a,) for a in some], "id string")
     assert catalog.subscription_timeline(spark, small_dir, ids).count() == \
         catalog.subscription_timeline(spark, small_dir, some).count()

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mrrlens.plans import builds, catalog
-from mrrlens.sources import committed_versions, publish_table, read_table
+from mrrlens.sources import RAW_SCHEMAS, committed_versions, publish_table, read_table
 from mrrlens.streaming import jobs
 
 
@@ -100,3 +100,11 @@ def test_the_newest_of_quick_rewrites_is_read(spark, scratch_dir):
     for i in range(12):
         publish_table(spark.range(i, i + 1), scratch_dir, "quick")
         assert read_table(spark, scratch_dir, "quick").first().id == i
+
+
+def test_streams_of_empty_tables_give_empty_tables(spark, scratch_dir):
+    for name in ("crm_feature_usage", "crm_support_tickets"):
+        spark.createDataFrame([], RAW_SCHEMAS[name]).write.parquet(f"{scratch_dir}/{name}.parquet")
+    usage, months = jobs.stream_usage_staging(spark, scratch_dir), jobs.stream_monthly_support_metrics(spark, scratch_dir)
+    assert usage.count() == 0 and usage.columns == catalog.stage_feature_usage(spark, scratch_dir).columns
+    assert months.count() == 0 and "ticket_month" in months.columns
