@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import stash
 from .word_hashes import WordHasher, slices, text_bytes
 
 #: Ids of all words outside the vocabulary, and of a text's start.
@@ -24,9 +25,10 @@ _PACKET = 1 << 21
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """(word, n): how often each word occurs, by hash."""
+    """(word, n): how often each word occurs, by hash; the NULL word counts the texts that have words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, words, counts = WordHasher(), np.empty(0, np.uint64), np.empty(0, np.int64)
+        texts_with_words = 0
 
         def add(more: list[np.ndarray]) -> None:
             nonlocal words, counts
@@ -37,14 +39,16 @@ def word_counts(texts: DataFrame) -> DataFrame:
         found, held = [], 0
         for batch in batches:
             for part in slices(batch, "text"):
-                found.append(hasher.words(*text_bytes(part.column(0))).hash)
+                read = hasher.words(*text_bytes(part.column(0)))
+                texts_with_words += len(np.unique(read.row))
+                found.append(read.hash)
                 held += len(found[-1])
                 if held >= _PACKET:
                     add(found)
                     found, held = [], 0
         if held:
             add(found)
-        yield pa.record_batch([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
+        yield pa.record_batch([pa.array([*words.view(np.int64), None], pa.int64()), pa.array(np.r_[counts, texts_with_words])], names=["word", "n"])
 
     return texts.select("text").mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -96,12 +100,15 @@ def score(documents: DataFrame, target: DataFrame, most_words: int = (1 << 16) -
     """
     spark = documents.sparkSession
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = word_counts(documents).join(word_counts(target).withColumnRenamed("n", "in_target"), "word", "left").fillna(0, ["in_target"])
-    rows = counts.orderBy(F.desc("n"), "word").limit(most_words).collect()
+    counts = stash(word_counts(documents).join(word_counts(target).withColumnRenamed("n", "in_target"), "word", "full")
+                   .fillna(0, ["n", "in_target"]), "word_counts")
+    totals = {r.start: r[1:] for r in counts.groupBy(F.isnull("word").alias("start")).agg(F.sum("n"), F.sum("in_target")).collect()}
+    rows = counts.filter("word is not null").orderBy(F.desc("n"), "word").limit(most_words).collect()
     table = np.array([tuple(r) for r in rows], np.int64).reshape(-1, 3)
     order = np.argsort(table[:, 0].view(np.uint64) if len(table) else table[:, 0])
     vocabulary = spark.sparkContext.broadcast(np.ascontiguousarray(table[order, 0]).view(np.uint64))
-    singles = spark.sparkContext.broadcast([np.r_[1, 1, table[order, i] + 1].astype(float) for i in (1, 2)])
+    singles = spark.sparkContext.broadcast([
+        np.r_[totals.get(False, (0, 0))[i - 1] - table[:, i].sum() + 1, totals.get(True, (0, 0))[i - 1] + 1, table[order, i] + 1].astype(float) for i in (1, 2)])
 
     def weigh(packets: pa.Table) -> pa.Table:
         chosen = packets.column("is_target").to_numpy(zero_copy_only=False).astype(bool)
@@ -113,7 +120,7 @@ def score(documents: DataFrame, target: DataFrame, most_words: int = (1 << 16) -
         of_target = np.where(known[at] == kinds, m[at], 0) if len(known) else np.zeros(len(kinds))
         before, word = kinds >> np.uint32(16), kinds & np.uint32(0xFFFF)
         background, target_share = (
-            BIGRAM_SHARE * seen / (single[before] + seen) + (1 - BIGRAM_SHARE) * single[word] / single.sum()
+            BIGRAM_SHARE * seen / (single[before] + seen) + (1 - BIGRAM_SHARE) * single[word] / (single.sum() - single[START])
             for seen, single in ((n, singles.value[0]), (of_target, singles.value[1])))
         gain = np.log(target_share) - np.log(background)
         docs, owner = np.unique(doc, return_inverse=True)

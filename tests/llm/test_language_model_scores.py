@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
+from itertools import pairwise
+
+import pytest
 
 from mrrlens.llm.language_model_scores import score
 
@@ -20,3 +25,29 @@ def test_documents_like_the_target_score_higher(spark):
     assert min(rows[i].score for i in range(60)) > max(rows[i].score for i in range(60, 120))
     assert len(rows) == len(texts) and rows[120].score == 0 == rows[120].n_tokens
     assert score(documents(spark, []), target).count() == 0
+
+
+def plain(texts, target, most_words):
+    """Scores from counted words and pairs; words outside the vocabulary count as one, a text's start as another."""
+    every = [[t.lower().split() for t in side] for side in (texts, target)]
+    ranked = Counter(w for t in every[0] for w in t)
+    known = {w for w, _ in ranked.most_common(most_words)}
+    every = [[["<start>", *(w if w in known else "<other>" for w in t)] for t in side if t] for side in every]
+    single = [Counter(w for t in side for w in t) for side in every]
+    pair = [Counter(p for t in side for p in pairwise(t)) for side in every]
+    kinds = known | {"<other>"}
+
+    def share(model, before, word):
+        seen = pair[model][before, word]
+        words = sum(single[model][w] + 1 for w in kinds)
+        return 0.6 * seen / (single[model][before] + 1 + seen) + 0.4 * (single[model][word] + 1) / words
+
+    return [sum(math.log(share(1, *p) / share(0, *p)) for p in pairwise(t)) / (len(t) - 1) for t in every[0]]
+
+
+@pytest.mark.parametrize("most_words", [2, 3])
+def test_rare_words_and_starts_keep_their_counts(spark, most_words):
+    texts = ["a a a a b b b c c d", "a b a b x y", "b a z a", "c a b a b"]
+    target = ["a b q r", "c a b"]
+    rows = {r.doc_id: r.score for r in score(documents(spark, texts), documents(spark, target), most_words).collect()}
+    assert [rows[i] for i in range(4)] == pytest.approx(plain(texts, target, most_words))
