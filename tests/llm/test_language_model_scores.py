@@ -27,27 +27,38 @@ def test_documents_like_the_target_score_higher(spark):
     assert score(documents(spark, []), target).count() == 0
 
 
-def plain(texts, target, most_words):
-    """Scores from counted words and pairs; words outside the vocabulary count as one, a text's start as another."""
-    every = [[t.lower().split() for t in side] for side in (texts, target)]
-    ranked = Counter(w for t in every[0] for w in t)
-    known = {w for w, _ in ranked.most_common(most_words)}
-    every = [[["<start>", *(w if w in known else "<other>" for w in t)] for t in side if t] for side in every]
+def plain(texts, target):
+    """Scores from counted words and pairs; every word of either side has its own counts."""
+    every = [[["<start>", *t.lower().split()] for t in side if t.split()] for side in (texts, target)]
     single = [Counter(w for t in side for w in t) for side in every]
     pair = [Counter(p for t in side for p in pairwise(t)) for side in every]
-    kinds = known | {"<other>"}
+    vocabulary = len((single[0] | single[1]).keys() - {"<start>"})
+    tokens = [sum(s.values()) - s["<start>"] for s in single]
 
     def share(model, before, word):
         seen = pair[model][before, word]
-        words = sum(single[model][w] + 1 for w in kinds)
-        return 0.6 * seen / (single[model][before] + 1 + seen) + 0.4 * (single[model][word] + 1) / words
+        return 0.6 * seen / (single[model][before] + 1 + seen) + 0.4 * (single[model][word] + 1) / (tokens[model] + vocabulary)
 
     return [sum(math.log(share(1, *p) / share(0, *p)) for p in pairwise(t)) / (len(t) - 1) for t in every[0]]
 
 
-@pytest.mark.parametrize("most_words", [2, 3])
-def test_rare_words_and_starts_keep_their_counts(spark, most_words):
+def test_rare_words_and_starts_keep_their_counts(spark):
     texts = ["a a a a b b b c c d", "a b a b x y", "b a z a", "c a b a b"]
     target = ["a b q r", "c a b"]
-    rows = {r.doc_id: r.score for r in score(documents(spark, texts), documents(spark, target), most_words).collect()}
-    assert [rows[i] for i in range(4)] == pytest.approx(plain(texts, target, most_words))
+    rows = {r.doc_id: r.score for r in score(documents(spark, texts), documents(spark, target)).collect()}
+    assert [rows[i] for i in range(4)] == pytest.approx(plain(texts, target))
+
+
+def test_every_word_of_a_large_vocabulary_counts(spark):
+    words = [f"w{i}" for i in range(70_000)]
+    texts = [" ".join(words), " ".join(words), "rare one", "rare two", "other three"]
+    target = ["rare one", "rare four"]
+    rows = {r.doc_id: r.score for r in score(documents(spark, texts), documents(spark, target)).collect()}
+    assert [rows[i] for i in range(5)] == pytest.approx(plain(texts, target))
+
+
+def test_repeated_ids_share_a_score_and_rows_without_id_get_none(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "c"), (None, "a c"), (2, None)], "doc_id bigint, text string")
+    rows = score(docs, documents(spark, ["a b"])).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in rows) == [(0, 0), (1, 3), (1, 3), (2, 0)]
+    assert len({r.score for r in rows if r.doc_id == 1}) == 1 and all(r.score == 0 for r in rows if r.doc_id != 1)
