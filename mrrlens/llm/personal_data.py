@@ -230,7 +230,7 @@ def data_scanner(potentials: Potentials, least: float = 0.5):
         found, nodes, owner, edges, kinds = [], [], [], [], []
         for i, text in enumerate(texts):
             found.append(reader.known(text) if text else [])
-            own = reader.nodes(text, found[i]) if found[i] else []
+            own = reader.nodes(text, found[i]) if text else []
             if any(n.label < 0 for n in own):
                 for kind, a, b in _edges(own):
                     edges.append((len(nodes) + a, len(nodes) + b))
@@ -257,7 +257,7 @@ def find_personal_data(documents: DataFrame, potentials: Potentials | None = Non
     """Spans of personal data as (id, known, spans), offsets in code points.
 
     ``known`` holds the spans of the fixed formats, ``spans`` these and the ones that the
-    random field adds in documents with known spans. Potentials are learned from the same
+    random field adds. Potentials are learned from the same
     documents if none are given. NULL and empty texts have no spans, repeated rows are read
     each for itself, other columns are ignored, and an empty table gives an empty one.
     """

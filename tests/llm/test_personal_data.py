@@ -50,6 +50,14 @@ def test_repeated_data_in_another_form_gets_the_same_label(spark):
     assert rows[60] == []
 
 
+def test_candidates_are_judged_in_texts_without_fixed_formats(spark):
+    texts = [f"Write to user{n}@mail.de for help." for n in range(60)] + ["Or ask jo.doe (at) mail.de instead."]
+    docs = documents(spark, texts)
+    rows = {r.doc_id: r for r in find_personal_data(docs).collect()}
+    assert rows[60].known == [] and [tuple(s) for s in rows[60].spans] == [("email", 7, 26)]
+    assert {r.doc_id: r.text for r in redact(docs).collect()}[60] == "Or ask [EMAIL] instead."
+
+
 def test_messages_give_exact_marginals_on_a_chain():
     rng = np.random.default_rng(1)
     unary, pair = rng.normal(size=(4, 3)), rng.normal(size=(3, 3, 3))
