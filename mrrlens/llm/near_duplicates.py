@@ -34,6 +34,9 @@ while BANDS[-1] < 1 << 40:
     BANDS.append(BANDS[-1] * 5 // 4)
 #: Blocks per band: the largest symmetric difference of similar sets is 2/9 of the band's end.
 BLOCKS = [-(-end * 23 // 90) + min(end, 10) for end in BANDS]
+#: Up to this band, all sets count their empty blocks too: few shingles can fall into so few blocks
+#: that similar sets have no filled one in common. In larger bands fewer than 1 in 10^7 sets do.
+SMALL = 27
 #: Sketches leave a task in packets of about so many blocks.
 _PACKET = 1 << 20
 
@@ -67,11 +70,13 @@ class Sketches:
         parity = np.bitwise_xor.reduceat(mixed(hashes), starts) if len(row) else hashes
         row, block = row[starts], block[starts]
         filled = np.bincount(row, minlength=len(count))
-        need = np.where(takes_part, filled - (self.size + largest) // 9, 0)
-        for i in np.flatnonzero(takes_part & (need < 1)):  # so few filled blocks that empty ones have to count
-            empty = np.setdiff1d(np.arange(count[i], dtype=np.uint64), block[row == i])
-            row, block, parity = np.r_[row, np.full(len(empty), i)], np.r_[block, empty], np.r_[parity, np.zeros(len(empty), np.uint64)]
-            need[i] += len(empty)
+        small = takes_part & (end <= SMALL)
+        need = np.where(takes_part, np.maximum(np.where(small, count, filled) - (self.size + largest) // 9, 1), 0)
+        is_empty = np.arange(max(BLOCKS[:BANDS.index(SMALL) + 1])) < np.where(small, count, 0)[:, None]
+        of_small = small[row]
+        is_empty[row[of_small], block[of_small].astype(np.int64)] = False
+        more, empty = np.nonzero(is_empty)
+        row, block, parity = np.r_[row, more], np.r_[block, empty.astype(np.uint64)], np.r_[parity, np.zeros(len(more), np.uint64)]
         band = band.astype(np.uint64)
         value = mixed(parity ^ mixed((band[row] << np.uint64(32)) + block)) & ~np.uint64(1) | band[row] & np.uint64(1)
         return value.view(np.int64), row, need

@@ -56,3 +56,9 @@ def test_one_of_each_group_stays(spark):
     kept = without_near_duplicates(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 2, 3, 4]
     assert group_near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_short_texts_whose_shingles_share_one_block_are_linked(spark):
+    text = "w0 w85 w76 w30 w92 w3 w86 w76"  # all four shingles fall into the same block
+    rows = group_near_duplicates(documents(spark, [text, text + " more"])).collect()
+    assert {(r.n_shingles, r.component_id) for r in rows} == {(4, 0), (5, 0)}
