@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (byte_bpe, exact_top_k, language_model_scores, near_duplicates, packing, personal_data, quality_rules, secret_scan, spans,
-               toxicity, url_filter)
+from . import (byte_bpe, exact_top_k, importance_resampling, language_model_scores, license_scan, near_duplicates, packing, personal_data,
+               quality_rules, secret_scan, spans, toxicity, url_filter)
 
 #: Verdicts on known sites; the longest name that fits a URL decides.
 SITES = (url_filter.site_rule("net/", "block"), url_filter.site_rule("example.net/en/", "allow"),
@@ -106,3 +106,15 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best inner products for every fiftieth vector, against all vectors."""
     vectors = _read(spark, data_dir, "embeddings")
     return exact_top_k.top_k(vectors, vectors.filter(F.col("vec_id") % 50 == 0))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices of every document: places of the licenses' names, and labels of all notices."""
+    found = license_scan.find_licenses(_read(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", F.col("n_names").alias("n_base"), "first_word", "last_word",
+                        F.array_join("names", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+
+
+def target_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw the twentieth of all documents that resembles the benchmark's passages."""
+    return importance_resampling.resample(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
