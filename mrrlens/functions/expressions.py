@@ -53,8 +53,8 @@ def is_true(c: Column | str) -> Column:
 
 
 def count_if(cond: Column) -> Column:
-    """Number of rows where ``cond`` is true (NULL counts as false)."""
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+    """Number of rows where ``cond`` is true (NULL counts as false); 0 without rows."""
+    return F.count_if(cond)
 
 
 def count_distinct_if(c: Column | str, cond: Column) -> Column:
@@ -74,13 +74,14 @@ def surrogate_key(*cols: Column | str) -> Column:
 def parse_utc_timestamp(c: Column | str) -> Column:
     """Parse 'YYYY-MM-DD HH:MM:SS' or 'YYYY-MM-DDTHH:MM:SSZ' text as a UTC instant.
 
-    Empty or unreadable text gives NULL and never fails the job. The offset is parsed
-    explicitly, so the result does not depend on the session time zone.
+    Any other text, such as a padded one or a mixture of the two forms, gives NULL and never
+    fails the job. The offset is parsed explicitly, so the result does not depend on the session
+    time zone.
     """
-    text = F.trim(col_or(c))
-    body = F.regexp_replace(F.regexp_replace(text, "^(\\d{4}-\\d{2}-\\d{2})T", "$1 "), "Z$", "")
-    return F.when(text.rlike("^\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}Z?$"),
-                  F.try_to_timestamp(F.concat(body, F.lit(" +0000")),
+    text = col_or(c)
+    time = F.regexp_replace(text, "^(\\d{4}-\\d{2}-\\d{2})T(\\d{2}:\\d{2}:\\d{2})Z\\z", "$1 $2")
+    return F.when(time.rlike("^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}\\z"),
+                  F.try_to_timestamp(F.concat(time, F.lit(" +0000")),
                                      F.lit("yyyy-MM-dd HH:mm:ss Z")))
 
 

@@ -215,7 +215,8 @@ def monthly_active_accounts(subscriptions: DataFrame, start: str = "2023-01-01",
     A paid subscription is active in month m when M(start) <= m < M(end), or it is
     open; the end month is excluded. Each subscription is expanded over its own
     clipped months, reduced to one row per month and account (tier presence as flags),
-    then counted per month: no range join and no multi-distinct row copies.
+    then counted per month: no range join and no multi-distinct row copies. Months
+    without an active account have no row.
     """
     lo_w, hi_w = F.trunc(F.lit(start).cast("date"), "month"), F.trunc(F.lit(end).cast("date"), "month")
     first = F.greatest(month_start("start_date"), lo_w)
@@ -232,7 +233,7 @@ def monthly_active_accounts(subscriptions: DataFrame, start: str = "2023-01-01",
         count_if(known).alias("accounts_at_start"),
         F.sum("_subs").cast("long").alias("subscriptions_at_start"),
         *[count_if(known & F.col(f"_has_{t}")).alias(f"{t.lower()}_at_start")
-          for t in ("Enterprise", "Pro", "Basic") if t in tiers])
+          for t in ("Enterprise", "Pro", "Basic") if t in tiers]).where("accounts_at_start > 0")
     prev = F.lag("accounts_at_start").over(Window.orderBy("month_start"))
     return monthly.withColumn("accounts_change_from_previous_month",
                               F.col("accounts_at_start") - prev)

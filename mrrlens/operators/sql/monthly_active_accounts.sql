@@ -14,7 +14,7 @@ a as (
       on date_trunc('month', s.start_date)::date <= m.month_start
      and (s.end_date is null or m.month_start < date_trunc('month', s.end_date)::date)
     where s.is_trial = false
-    group by m.month_start
+    group by m.month_start having count(s.account_id) > 0
 )
 select *, accounts_at_start - lag(accounts_at_start) over (order by month_start)
            as accounts_change_from_previous_month

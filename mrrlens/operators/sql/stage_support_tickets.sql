@@ -1,10 +1,8 @@
 select ticket_id, account_id,
-       case when regexp_full_match(trim(submitted_at), '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}Z?')
-            then try_strptime(replace(replace(trim(submitted_at), 'T', ' '), 'Z', ''), '%Y-%m-%d %H:%M:%S') end
-         as submitted_at,
-       case when regexp_full_match(trim(closed_at), '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}Z?')
-            then try_strptime(replace(replace(trim(closed_at), 'T', ' '), 'Z', ''), '%Y-%m-%d %H:%M:%S') end
-         as closed_at,
+       coalesce(try_strptime(case when length(submitted_at) = 19 then submitted_at end, '%Y-%m-%d %H:%M:%S'),
+                try_strptime(case when length(submitted_at) = 20 then submitted_at end, '%Y-%m-%dT%H:%M:%SZ')) as submitted_at,
+       coalesce(try_strptime(case when length(closed_at) = 19 then closed_at end, '%Y-%m-%d %H:%M:%S'),
+                try_strptime(case when length(closed_at) = 20 then closed_at end, '%Y-%m-%dT%H:%M:%SZ')) as closed_at,
        resolution_time_hours, priority, first_response_time_minutes, satisfaction_score,
        escalation_flag, subject, body
 from crm_support_tickets

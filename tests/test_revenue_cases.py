@@ -55,10 +55,13 @@ def test_active_accounts_exclude_end_month_and_skip_empty_months(spark):
         ("j", "a1", "2023-01-03", "2023-02-01", "Pro", 1, 10, False),
         ("m", "a2", "2023-03-03", "2023-04-01", "Pro", 1, 10, False),
         ("n", "a3", "2023-03-05", "2023-04-02", "Basic", 1, 10, False),
+        ("o", None, "2023-05-01", "2023-06-01", "Pro", 1, 10, False),
+        ("p", "a4", "2023-07-01", "2023-08-01", "Pro", 1, 10, False),
     ])
     got = {r.month_start.isoformat()[:7]: r for r in revenue.monthly_active_accounts(gap).collect()}
-    assert sorted(got) == ["2023-01", "2023-03"]
+    assert sorted(got) == ["2023-01", "2023-03", "2023-07"]  # May has a subscription, but no known account
     assert got["2023-03"].accounts_change_from_previous_month == 1
+    assert got["2023-07"].accounts_change_from_previous_month == -1
 
 
 def test_segments_add_up_to_paid_mrr(spark, mid_dir):

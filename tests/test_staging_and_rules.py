@@ -25,7 +25,7 @@ def test_repeated_usage_ids_are_dropped_entirely(spark):
 def test_ticket_times_parse_as_utc_and_bad_text_is_null(spark):
     # made-up time texts, including unreadable ones
     texts = ["2024-03-05 10:11:12", "2024-03-05T10:11:12Z", "", None, "2024-13-40 99:99:99",
-             "yesterday", "2024-03-05T10:11:12+02:00"]
+             "yesterday", "2024-03-05T10:11:12+02:00", "2024-03-05T10:11:12", "2024-03-05 10:11:12Z", " 2024-03-05 10:11:12"]
     raw = tickets(spark, [(f"T{i}", "A", t, None, False, "low", "s", "b") for i, t in enumerate(texts)])
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
@@ -38,7 +38,7 @@ def test_ticket_times_parse_as_utc_and_bad_text_is_null(spark):
            .select("ticket_id", F.col("submitted_at").cast("string").alias("s")).collect()}
     assert utc["T0"] == utc["T1"] == "2024-03-05 10:11:12"
     assert got["T0"] == "2024-03-05 05:11:12"
-    assert all(utc[f"T{i}"] is None for i in (2, 3, 4, 5, 6))
+    assert all(utc[f"T{i}"] is None for i in range(2, len(texts)))
 
 
 def test_unparsable_times_are_counted(spark):
@@ -48,21 +48,20 @@ def test_unparsable_times_are_counted(spark):
     assert r.unparsable_submitted_at == 1 and r.unparsable_closed_at == 0
 
 
-# made-up tickets for the test, each scoring one topic
+# made-up tickets for the test, each scoring one topic; the scores are worked out from the lexicon's weights
 WORKED = [
-    ("T1", "Invoice payment failed", "My credit card was declined when trying to pay the monthly invoice.",
-     "Billing and Payment", 3.2),
-    ("T2", "API returning 500 error", "Getting internal server error when calling the /users endpoint.",
-     "Technical Issue", 2.84),
-    ("T3", "How to export CSV report", "I need help understanding how to export my data as CSV file.",
-     "Product Usage", 2.4),
-    ("T4", "Cannot login to account", "Forgot my password and the reset email is not arriving.",
-     "Account and Access", 0.4),
-    ("T5", "Love the product but pricing feels high",
-     "Great features but would suggest reviewing the pricing structure.", "General Feedback", 1.0),
-    ("D1", "Payment issue", "Cannot process my credit card payment", "Billing and Payment", 0.3),
-    ("D2", "API error", "Getting 500 error from API", "Technical Issue", 3.64),
-    ("D3", "How to export data", "Need help exporting CSV", "Product Usage", 0.8),
+    ("T1", "Refund for double charge", "The receipt lists the annual fee twice.",
+     "Billing and Payment", 0.4 + 0.4 + 0.6 + 0.6),
+    ("T2", "Webhook delivery", "Our integration stopped, the log shows a timeout.",
+     "Technical Issue", 0.3 * 1.4 + 0.7 + 3 * 0.7),
+    ("T3", "Tutorial wanted for workflow", "A short guide with an example would be enough.",
+     "Product Usage", 0.4 + 0.4 + 0.6 + 0.6),
+    ("T4", "Locked out", "The tenant has no seat left and my role changed.",  # "no" turns the seat
+     "Account and Access", 0.3 + 0.7 - 0.35 + 0.7),
+    ("T5", "A suggestion", "We hate the cluttered menu, please review it.", "General Feedback", 0.3 + 0.7 + 0.7),
+    ("T6", "Tax and renewal question", "We cannot find the vat on any document.", "Billing and Payment", 0.4 + 0.4 - 0.3),
+    ("T7", "Export stopped working", "I figured it out myself.", "Product Usage", 0.4 - 0.3),
+    ("T8", "Page unresponsive", "It ends with exception 502.", "Technical Issue", 3 * 0.3 * 1.4 + 0.7 + 3 * 0.7 + 3 * 0.7),
 ]
 
 
