@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import DEFAULT_AS_OF
-from ..operators import churn, conversion, product, quality, revenue, staging, support, ticket_reports
-from ..session import work_root
+from ..operators import (
+    churn, churn_prediction, conversion, product, quality, quarantine, revenue, staging, support, ticket_reports,
+)
+from ..session import stash, work_root
 from ..sources import CRM_SOURCES, materialize, publish_table, read_raw, read_table
 from . import catalog
 from .data_tests import declared_checks
@@ -205,3 +207,45 @@ def ticket_classification_run(spark: SparkSession, data_dir: str, target: str |
     LOG.info("classification: %s", summary)
     publish_table(ticket_reports.attach_predictions(tickets, gated), root, "classified_tickets")
     return read_table(spark, root, "classified_tickets")
+
+
+def crm_quarantine_run(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Keep rows with broken references or undocumented values out of the published staged tables.
+
+    Publishes, per staged table, its valid rows under its own name and the others in full as
+    ``quarantined_<name>``, replacing those of an earlier run, and returns one row per offending
+    value, published as ``quarantine_report``. Each table is checked once; both outputs are cut
+    from that result, so together they hold every staged row.
+    """
+    root = _target(spark, target, "crm_quarantine", data_dir)
+    staged = {STAGED_NAMES[n]: _STAGERS[n](read_raw(spark, data_dir, n)) for n in CRM_SOURCES}
+    report = None
+    for name, rows in staged.items():
+        checked = stash(quarantine.with_problems(staged, name), "quarantine")
+        publish_table(checked.where(F.size("problems") == 0).drop("problems"), root, name)
+        publish_table(checked.where(F.size("problems") > 0).drop("problems"), root, f"quarantined_{name}")
+        found = checked.select(F.lit(name).alias("table_name"), F.col(rows.columns[0]).alias("record_id"), F.inline("problems"))
+        report = found if report is None else report.union(found)
+    return spark.read.parquet(publish_table(report, root, "quarantine_report"))
+
+
+def churn_prediction_run(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Learn from past quarters which paying accounts churn, test it on a later one, and score today's accounts.
+
+    Publishes ``churn_scores`` (accounts paying at the last snapshot, likeliest first) and
+    ``churn_model_quality``, replacing those of an earlier run, and returns every account and snapshot.
+    """
+    root = _target(spark, target, "churn_prediction", data_dir)
+    last = churn_prediction.SNAPSHOTS[-1]
+    # Later usage must not decide which usage ids are repeated.
+    usage = staging.stage_feature_usage(read_raw(spark, data_dir, "crm_feature_usage").where(F.col("usage_date") <= last))
+    snapshots = stash(churn_prediction.account_snapshots(
+        catalog.stage_accounts(spark, data_dir), catalog.stage_subscriptions(spark, data_dir), catalog.stage_churn_events(spark, data_dir),
+        usage, catalog.stage_support_tickets(spark, data_dir)), "account_snapshots")
+    predicted = stash(churn_prediction.predict_churn(snapshots), "churn_predictions")
+    quality = churn_prediction.prediction_quality(predicted)
+    for row in spark.read.parquet(publish_table(quality, root, "churn_model_quality")).collect():  # one row per role
+        LOG.info("churn prediction: %s", row.asDict())
+    today = predicted.where("role = 'score'").select("account_id", "snapshot_date", "churn_probability")
+    publish_table(today.orderBy(F.desc("churn_probability"), "account_id"), root, "churn_scores")
+    return predicted

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions import DEFAULT_AS_OF
 from ..operators import (
-    audits, calendars, churn, conversion, product, quality, revenue, staging, support,
+    audits, calendars, churn, conversion, product, quality, revenue, risk, staging, support,
     ticket_reports, ticket_rules, topic_model,
 )
 from ..sources import read_raw
@@ -173,6 +173,19 @@ def monthly_churn_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
                                        monthly_support_metrics(spark, data_dir))
 
 
+def revenue_at_risk(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per paying account: current MRR, change in product usage and the support risk flags."""
+    return risk.revenue_at_risk(stage_accounts(spark, data_dir), stage_subscriptions(spark, data_dir),
+                                stage_feature_usage(spark, data_dir), support_by_account(spark, data_dir, as_of), as_of)
+
+
+def risk_flag_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rates of paying accounts with and without each support risk flag, as known at every month's start."""
+    return risk.risk_flag_backtest(risk.account_months_at_risk(
+        stage_accounts(spark, data_dir), stage_subscriptions(spark, data_dir), stage_churn_events(spark, data_dir),
+        stage_support_tickets(spark, data_dir)))
+
+
 # --- product retention -----------------------------------------------------------------
 
 def account_feature_usage(spark: SparkSession, data_dir: str) -> DataFrame:
