@@ -10,7 +10,6 @@ length and their rank among pieces of that length, which is distributed work.
 from __future__ import annotations
 
 import os
-import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -43,9 +42,15 @@ class Run(NamedTuple):
 class WordIds(dict):
     """Token ids of words between ASCII white space, as little-endian 32-bit integers.
 
-    The tokenizer drops white space, so a text's ids are those of its words.
+    The tokenizer drops white space and lower-cases, so a text's ids are those of its words with A-Z
+    in lower case. It also parts letters from marks, so a word's closing marks are encoded once for
+    all words. New words are encoded some at a time, with a separator between them.
     """
 
+    _SEPARATOR, _AT_ONCE = "\0", 20
+    _MARKS = bytes(b for b in range(128) if not chr(b).isalnum())
+    _LETTERS = frozenset(chr(c) for c in range(256) if chr(c).isalnum())  # lower case keeps these one letter
+
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -53,16 +58,37 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.separator, = self.tokenizer.encode(self._SEPARATOR, add_special_tokens=False).ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.encode().split() for text in texts]
+        split = [text.encode().lower().split() for text in texts]
         if len(self) >= MOST_WORDS:
             self.clear()
-        new = list({word for words in split for word in words if word not in self})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self[word] = np.array(found.ids, "<u4").tobytes()
+        whole, marked = set(), []
+        for word in set().union(*split).difference(self):
+            core = word.rstrip(self._MARKS)
+            last = core[-2:].decode(errors="ignore")[-1:]
+            if len(core) < len(word) and last in self._LETTERS:
+                marked.append((word, core, word[len(core):]))
+                whole.update(marked[-1][1:])
+            else:
+                whole.add(word)
+        self._learn(list(whole.difference(self)))
+        self.update([(word, self[core] + self[marks]) for word, core, marks in marked])
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
+    def _learn(self, words: list[bytes]) -> None:
+        groups = [words[i:i + self._AT_ONCE] for i in range(0, len(words), self._AT_ONCE)]
+        texts = [f" {self._SEPARATOR} ".join([word.decode() for word in group]) for group in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = [*(4 * np.flatnonzero(ids == self.separator)).tolist(), 4 * len(ids)]
+            if len(ends) > len(group):  # a word holds the separator itself
+                self.update((word, np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()) for word in group)
+                continue
+            ids = ids.tobytes()
+            self.update(zip(group, [ids[start:end] for start, end in zip([0, *[end + 4 for end in ends]], ends)]))
+
 
 def tokenised_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 1) -> DataFrame:
     """Every document's ids and an end mark, cut where longer than ``capacity``.
