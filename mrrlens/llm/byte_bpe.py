@@ -36,13 +36,21 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def joined_pairs(ranks: dict[bytes, int]) -> np.ndarray:
+    """Every two tokens that join, as one number, with the rank of the joined token; in order."""
+    joined = sorted((ranks[token[:i]] << 32 | ranks[token[i:]], rank) for token, rank in ranks.items()
+                    for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks)
+    return np.array(joined, np.int64).reshape(-1, 2).T.copy()
+
+
 class Pairs:
-    """Which two tokens join to which token, for looking up many neighbours at once."""
+    """Which two tokens join to which token, for looking up many neighbours at once.
+
+    ``joined`` are the pairs of :func:`joined_pairs`, if they are known already.
+    """
 
-    def __init__(self, ranks: dict[bytes, int]):
-        joined = sorted((ranks[token[:i]] << 32 | ranks[token[i:]], rank) for token, rank in ranks.items()
-                        for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks)
-        self.keys, self.ranks = np.array(joined, np.int64).reshape(-1, 2).T.copy()
+    def __init__(self, ranks: dict[bytes, int], joined: np.ndarray | None = None):
+        self.keys, self.ranks = joined_pairs(ranks) if joined is None else joined
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
 
     def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -155,11 +163,13 @@ def encode(documents: DataFrame, ranks_path: str, id_column: str = "doc_id", tex
     columns are ignored, and an empty table gives an empty one.
     """
     ranks = read_ranks(ranks_path)
-    shared = documents.sparkSession.sparkContext.broadcast((ranks, Pairs(ranks)))
+    # Plain data only: tasks can't load a class of this package from a broadcast value.
+    shared = documents.sparkSession.sparkContext.broadcast((ranks, joined_pairs(ranks)))
     kind = documents.schema[id_column].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(*shared.value)
+        ranks, joined = shared.value
+        encoder = WordEncoder(ranks, Pairs(ranks, joined))
         for batch in batches:
             for part in slices(batch, text_column, 4 << 20):
                 found = encoder.encode([text or "" for text in part.column(1).to_pylist()])
