@@ -16,11 +16,12 @@ def numbered(rows: DataFrame, order: Sequence[Column], group: str | None = None)
     A distributed sort puts the rows of a group into neighbouring partitions, so a row's number is
     its place in its partition plus the group's rows in earlier ones. Only those counts, one for
     each partition and group, meet in a window. ``group`` holds no NULL; without it, all rows are
-    one group. The sorted rows are written to the work folder, so that a repeated task can't
-    number them differently.
+    one group. The rows are written to the work folder twice: before the sort, which would
+    otherwise compute them once more to find its ranges, and after it, so that a repeated task
+    can't number them differently.
     """
     by = [group] if group else []
-    sorted_rows = stash(rows.orderBy(*by, *order).withColumn("_at", F.monotonically_increasing_id()), "numbered")
+    sorted_rows = stash(stash(rows, "unnumbered").orderBy(*by, *order).withColumn("_at", F.monotonically_increasing_id()), "numbered")
     sorted_rows = sorted_rows.withColumn("_part", F.shiftright("_at", 33))
     counts = sorted_rows.groupBy("_part", *by).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
     whole = Window.partitionBy(*by)
