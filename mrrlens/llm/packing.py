@@ -47,7 +47,7 @@ class WordIds(dict):
     all words. New words are encoded some at a time, with a separator between them.
     """
 
-    _SEPARATOR, _AT_ONCE = "\0", 20
+    _SEPARATOR, _AT_ONCE = "\0", 60
     _MARKS = bytes(b for b in range(128) if not chr(b).isalnum())
     _LETTERS = frozenset(chr(c) for c in range(256) if chr(c).isalnum())  # lower case keeps these one letter
 
