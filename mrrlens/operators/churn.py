@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,14 +74,33 @@ def column_token(value: str) -> str:
     return token
 
 
-def _tokens(values, what: str) -> list[tuple[str, str]]:
-    pairs = [(v, column_token(v)) for v in values]
+def _tokens(values, what: str) -> list[tuple[tuple[str, ...], str]]:
+    """(values, column name part) per column, from single values or from :func:`recorded_values`."""
+    if isinstance(values, Mapping):
+        return [(tuple(of_column), token) for token, of_column in values.items()]
+    pairs = [((v,), column_token(v)) for v in values]
     names = [t for _, t in pairs]
     if len(set(names)) != len(names):
         raise ValueError(f"{what} values collide as column names: {list(values)}")
     return pairs
 
 
+def recorded_values(table: DataFrame, column: str, most: int = 100) -> dict[str, list[str]]:
+    """The values that a column holds, by the part of a column name that they form, both sorted.
+
+    Values that differ only in case, blanks or punctuation share a column; those without any
+    letter a-z or digit are under ``other``. NULL has none. More than ``most`` values are refused,
+    because each would widen the result.
+    """
+    found = [row[0] for row in table.select(column).where(F.col(column).isNotNull()).distinct().limit(most + 1).collect()]
+    if len(found) > most:
+        raise ValueError(f"{column} has more than {most} different values")
+    columns: dict[str, list[str]] = {}
+    for value in sorted(found):
+        columns.setdefault(column_token(value) if re.search("[0-9a-z]", value.lower()) else "other", []).append(value)
+    return dict(sorted(columns.items()))
+
+
 def monthly_churned_accounts(churn_events: DataFrame, accounts: DataFrame,
                              reasons=DEFAULT_REASONS, tiers=DEFAULT_TIERS) -> DataFrame:
     """Monthly churn counts by reason and current account tier, with refunds.
@@ -88,7 +108,8 @@ def monthly_churned_accounts(churn_events: DataFrame, accounts: DataFrame,
     All counts are distinct accounts. Events are first reduced to one row per
     (month, account) carrying presence flags, so every distinct count becomes a plain
     count of flags; only exact reason and tier values match a column, and a tier that
-    no account has counts 0.
+    no account has counts 0. Pass :func:`recorded_values` to get a column for every reason
+    or tier in the data.
     """
     reason_cols, tier_cols = _tokens(reasons, "reason"), _tokens(tiers, "tier")
     acc = accounts.select("account_id", F.col("customer_churn_flag").alias("_flag"),
@@ -96,8 +117,8 @@ def monthly_churned_accounts(churn_events: DataFrame, accounts: DataFrame,
     ev = churn_events.join(acc, "account_id", "left").withColumn("month_start", month_start("churn_date"))
     per_account = ev.groupBy("month_start", "account_id").agg(
         F.max(is_true("_flag")).alias("_churned"),
-        *[F.max(F.coalesce(F.col("churn_reason") == r, F.lit(False))).alias(f"_r_{t}") for r, t in reason_cols],
-        *[F.max(F.coalesce(F.col("_tier") == v, F.lit(False))).alias(f"_t_{t}") for v, t in tier_cols],
+        *[F.max(F.coalesce(F.col("churn_reason").isin(*r), F.lit(False))).alias(f"_r_{t}") for r, t in reason_cols],
+        *[F.max(F.coalesce(F.col("_tier").isin(*v), F.lit(False))).alias(f"_t_{t}") for v, t in tier_cols],
         F.sum("refund_amount_usd").alias("_refunds"),
         F.max(is_true("preceding_upgrade_flag")).alias("_after_up"),
         F.max(is_true("preceding_downgrade_flag")).alias("_after_down"))

@@ -97,9 +97,9 @@ def mrr_segment_reconciliation(spark: SparkSession, data_dir: str,
         revenue.mrr_by_plan(fact))
 
 
-def monthly_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paying accounts and subscriptions active at the start of each month of 2023-2024."""
-    return revenue.monthly_active_accounts(stage_subscriptions(spark, data_dir))
+def monthly_active_accounts(spark: SparkSession, data_dir: str, start: str = "2023-01-01", end: str = "2024-12-01") -> DataFrame:
+    """Paying accounts and subscriptions active at the start of each month from ``start`` to ``end``."""
+    return revenue.monthly_active_accounts(stage_subscriptions(spark, data_dir), start, end)
 
 
 def account_subscription_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,9 +156,18 @@ def customer_churn_analysis(spark: SparkSession, data_dir: str, as_of: str = DEF
                                          support_by_account(spark, data_dir, as_of))
 
 
-def monthly_churned_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly churned and cancelling accounts by reason and tier."""
-    return churn.monthly_churned_accounts(stage_churn_events(spark, data_dir), stage_accounts(spark, data_dir))
+def _churn_columns(spark: SparkSession, data_dir: str, discover: bool) -> dict:
+    """Reasons and tiers to report: the usual ones, or all that the data hold."""
+    if not discover:
+        return {}
+    return {"reasons": churn.recorded_values(stage_churn_events(spark, data_dir), "churn_reason"),
+            "tiers": churn.recorded_values(stage_accounts(spark, data_dir), "plan_tier")}
+
+
+def monthly_churned_accounts(spark: SparkSession, data_dir: str, discover: bool = False) -> DataFrame:
+    """Monthly churned and cancelling accounts by reason and tier; ``discover`` reports all that occur."""
+    return churn.monthly_churned_accounts(stage_churn_events(spark, data_dir), stage_accounts(spark, data_dir),
+                                          **_churn_columns(spark, data_dir, discover))
 
 
 def monthly_support_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,11 +175,12 @@ def monthly_support_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return support.monthly_support_metrics(stage_support_tickets(spark, data_dir))
 
 
-def monthly_churn_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly churn and cancel rates, shares, support ratios and 3-month trends."""
-    return churn.monthly_churn_metrics(monthly_active_accounts(spark, data_dir),
-                                       monthly_churned_accounts(spark, data_dir),
-                                       monthly_support_metrics(spark, data_dir))
+def monthly_churn_metrics(spark: SparkSession, data_dir: str, discover: bool = False) -> DataFrame:
+    """Monthly churn and cancel rates, shares, support ratios and 3-month trends; ``discover`` as for the churned accounts."""
+    columns = _churn_columns(spark, data_dir, discover)
+    churned = churn.monthly_churned_accounts(stage_churn_events(spark, data_dir), stage_accounts(spark, data_dir), **columns)
+    return churn.monthly_churn_metrics(monthly_active_accounts(spark, data_dir), churned,
+                                       monthly_support_metrics(spark, data_dir), **columns)
 
 
 def revenue_at_risk(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from mrrlens.operators import churn_prediction, quarantine, risk, staging
+from mrrlens.operators import churn, churn_prediction, quarantine, risk, staging
 from mrrlens.plans import builds, catalog
 from mrrlens.sources import CRM_SOURCES, RAW_SCHEMAS, committed_versions, read_table
 
@@ -98,3 +98,21 @@ def test_each_offending_value_is_reported(spark):
     found = {r.subscription_id: [tuple(p) for p in r.problems] for r in quarantine.with_problems(staged, "stg_subscriptions").collect()}
     assert found == {"s1": [("plan_tier", "invalid_value", "pro")], "s2": [],
                      "s3": [("plan_tier", "invalid_value", "Pro "), ("account_id", "missing_parent", "x")]}
+
+
+def test_recorded_reasons_get_sorted_columns(spark, small_dir):
+    """Made-up reasons: spellings of one reason share a column, one has no letters."""
+    reasons = ["pricing", "Pricing ", "moved abroad", "???", None, "moved abroad"]
+    events = staging.stage_churn_events(_churn_events(spark, [(f"a{i}", "2024-05-01") for i in range(len(reasons))]))
+    labels = spark.createDataFrame(list(enumerate(reasons)), "i int, reason string").withColumn("account_id", F.concat(F.lit("a"), "i"))
+    events = events.drop("churn_reason").join(labels, "account_id").withColumnRenamed("reason", "churn_reason")
+    found = churn.recorded_values(events, "churn_reason")
+    assert found == {"moved_abroad": ["moved abroad"], "other": ["???"], "pricing": ["Pricing ", "pricing"]} and list(found) == sorted(found)
+    known = staging.stage_accounts(accounts(spark, [("a0", "ads", "Pro", True)]))
+    row = churn.monthly_churned_accounts(events, known, reasons=found).first()
+    assert (row.cancelled_for_moved_abroad, row.cancelled_for_other, row.cancelled_for_pricing) == (2, 1, 2)
+    with pytest.raises(ValueError):
+        churn.recorded_values(events, "churn_reason", most=3)
+    occurring = churn.recorded_values(catalog.stage_churn_events(spark, small_dir), "churn_reason")
+    columns = catalog.monthly_churn_metrics(spark, small_dir, discover=True).columns
+    assert occurring and [c for c in columns if c.startswith("pct_cancelled_for_")] == [f"pct_cancelled_for_{token}" for token in occurring]
