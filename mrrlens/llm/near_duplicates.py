@@ -10,8 +10,9 @@ are sketched per band of sizes, once more in the next band if they can have part
 Equal blocks are found by a shuffle on their values. A class whose partners must share more
 blocks with it than it shares with anyone is dropped. The others keep just enough of their rarest
 shared blocks to meet every partner, so that passages found in many documents hardly count. Each
-class is then compared exactly with the first class in its blocks; after these links are joined
-up, blocks that still hold several groups are compared pair by pair between the groups.
+class is then compared exactly with the first class in its blocks. After these links are joined
+up, classes in blocks that still hold several groups are compared across groups where they share
+a shingle rare enough for similar sets.
 """
 
 from __future__ import annotations
@@ -34,9 +35,6 @@ while BANDS[-1] < 1 << 40:
     BANDS.append(BANDS[-1] * 5 // 4)
 #: Blocks per band: the largest symmetric difference of similar sets is 2/9 of the band's end.
 BLOCKS = [-(-end * 23 // 90) + min(end, 10) for end in BANDS]
-#: Up to this band, all sets count their empty blocks too: few shingles can fall into so few blocks
-#: that similar sets have no filled one in common. In larger bands fewer than 1 in 10^7 sets do.
-SMALL = 27
 #: Sketches leave a task in packets of about so many blocks.
 _PACKET = 1 << 20
 
@@ -56,7 +54,9 @@ class Sketches:
         """Block values with their rows, and how many of them each row shares with any partner.
 
         up: 0 for the band of a row's size, 1 for the next. The lowest bit of a value is that of
-        its band. A row that takes no part needs 0.
+        its band. A row that takes no part needs 0. Empty blocks are left out: similar sets differ in
+        no more blocks than shingles, so they still share a filled one, unless the shingles of both
+        crowd into that few blocks. Such rare sets add each of their shingles as a value.
         """
         band = np.searchsorted(BANDS, self.size) + up
         count = np.array(BLOCKS)[band]
@@ -68,18 +68,14 @@ class Sketches:
         block = (hashes >> np.uint64(18)) * count[row].astype(np.uint64) >> np.uint64(32)
         starts = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (block[1:] != block[:-1])]) if len(row) else row
         parity = np.bitwise_xor.reduceat(mixed(hashes), starts) if len(row) else hashes
-        row, block = row[starts], block[starts]
-        filled = np.bincount(row, minlength=len(count))
-        small = takes_part & (end <= SMALL)
-        need = np.where(takes_part, np.maximum(np.where(small, count, filled) - (self.size + largest) // 9, 1), 0)
-        is_empty = np.arange(max(BLOCKS[:BANDS.index(SMALL) + 1])) < np.where(small, count, 0)[:, None]
-        of_small = small[row]
-        is_empty[row[of_small], block[of_small].astype(np.int64)] = False
-        more, empty = np.nonzero(is_empty)
-        row, block, parity = np.r_[row, more], np.r_[block, empty.astype(np.uint64)], np.r_[parity, np.zeros(len(more), np.uint64)]
+        filled = np.bincount(row[starts], minlength=len(count))
+        differing = (self.size + largest) // 9
+        crowded = (takes_part & (filled <= differing))[row]
+        row, block, parity = (np.r_[x, y] for x, y in (
+            (row[starts], row[crowded]), (block[starts], np.full(crowded.sum(), 1 << 31, np.uint64)), (parity, mixed(hashes[crowded]))))
         band = band.astype(np.uint64)
         value = mixed(parity ^ mixed((band[row] << np.uint64(32)) + block)) & ~np.uint64(1) | band[row] & np.uint64(1)
-        return value.view(np.int64), row, need
+        return value.view(np.int64), row, np.where(takes_part, np.maximum(filled - differing, 1), 0)
 
 
 def document_classes(documents: DataFrame) -> DataFrame:
@@ -183,6 +179,25 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .filter(100 * common >= 80 * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"))
 
 
+def sharing_rare_shingles(sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components of ``sets`` (node, set, component) that may be similar.
+
+    Sorted from rare to frequent, the first shingle that two similar sets share has all the others
+    behind it in both. So it stands early, the earlier the more alike their sizes are, and a passage
+    that many sets hold stands too late to bring them together.
+    """
+    each = sets.select("node", "component", F.size("set").alias("n"), F.explode("set").alias("shingle"))
+    repeated = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
+    ranked = (each.join(repeated, "shingle").groupBy("node", "component", "n")
+              .agg(F.array_sort(F.collect_set(F.struct("holders", "shingle"))).alias("shared"))
+              .select("node", "component", "n", F.size("shared").alias("left"), F.posexplode("shared").alias("place", "at"))
+              .select("node", "component", "n", (F.col("left") - F.col("place")).alias("left"), F.col("at.shingle").alias("shingle"))
+              .filter("5 * left >= 4 * n"))
+    a, b = (ranked.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "n", "left")]) for x in "ab")
+    return (a.join(b, "shingle").filter("component_a != component_b and node_a < node_b and 9 * least(left_a, left_b) >= 4 * (n_a + n_b)")
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """Connected components of edges (a, b), as (node, component), the component's smallest node.
 
@@ -216,14 +231,14 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     """
     classes = stash(document_classes(documents), "near_duplicate_classes")
     nodes = classes.filter("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("set_id"), F.max("n_shingles").alias("n"), F.max("need_0").alias("need_0"), F.max("need_1").alias("need_1"))
+        F.min("doc_id").alias("set_id"), F.max("need_0").alias("need_0"), F.max("need_1").alias("need_1"))
     shared = (shared_blocks(documents).groupBy("node", F.col("value").bitwiseAND(1).alias("band"))
               .agg(F.array_sort(F.collect_list(F.struct("holders", "value"))).alias("blocks")).join(nodes, "node"))
     need = F.when(F.col("band") == 0, F.col("need_0")).otherwise(F.col("need_1"))
     spare = F.size("blocks") - need  # so many rare blocks may be shared with others only
     kept = stash(shared.filter((need > 0) & (spare >= 0)).select(
-        "node", "set_id", "n", F.explode(F.slice("blocks", F.lit(1), (spare + 1).cast("int"))).alias("block")).select(
-        "node", "set_id", "n", F.col("block.value").alias("value")), "near_duplicate_blocks")
+        "node", "set_id", F.explode(F.slice("blocks", F.lit(1), (spare + 1).cast("int"))).alias("block")).select(
+        "node", "set_id", F.col("block.value").alias("value")), "near_duplicate_blocks")
     sets = stash(shingle_sets(documents, kept.select("set_id", "node").distinct()), "near_duplicate_sets")
 
     first = kept.groupBy("value").agg(F.min("node").alias("a"))
@@ -231,12 +246,11 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     links = stash(similar(stars, sets), "near_duplicate_links")
     groups = connected(links)
 
-    grouped = kept.join(groups, "node", "left").select("value", "node", "n", F.coalesce("component", "node").alias("component"))
-    mixed_values = grouped.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("value")
-    open_blocks = grouped.join(mixed_values, "value")
-    left, right = (open_blocks.select("value", F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("component").alias(f"group_{x}")) for x in "ab")
-    rest = (left.join(right, "value").filter("group_a < group_b and 5 * n_a >= 4 * n_b and 5 * n_b >= 4 * n_a").select("a", "b").distinct()
-            .join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
+    grouped = kept.join(groups, "node", "left").select("value", "node", F.coalesce("component", "node").alias("component"))
+    several = grouped.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("value")
+    unsettled = grouped.join(several, "value").select("node", "component").distinct()
+    rest = sharing_rare_shingles(sets.join(unsettled, "node")).join(
+        stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     groups = connected(links.union(similar(rest, sets)))
 
     classes = classes.join(groups, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))

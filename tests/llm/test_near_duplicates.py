@@ -51,6 +51,24 @@ def test_groups_equal_comparing_all_pairs(spark):
     assert [rows[i] for i in range(len(texts))] == expected
 
 
+def test_short_texts_and_copies_near_the_threshold(spark):
+    """Invented texts: hundreds of 8 to 30 words, and one text with so many changes that half of its copies just miss each other."""
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(400)]
+    texts = []
+    for _ in range(150):
+        base = rng.choices(words, k=rng.randint(8, 30))
+        texts += [" ".join(base), " ".join(base + ["more"]), " ".join(base[1:])]
+    long = rng.choices(words, k=140)
+    for _ in range(120):
+        copy = list(long)
+        for at in rng.sample(range(140), rng.randint(2, 6)):
+            copy[at] = rng.choice(words)
+        texts.append(" ".join(copy))
+    rows = {r.doc_id: (r.n_shingles, r.component_id) for r in group_near_duplicates(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == plain(texts)
+
+
 def test_one_of_each_group_stays(spark):
     docs = documents(spark, ["a b c d e f", "A b c d e f", "other", None, None])
     kept = without_near_duplicates(docs)
