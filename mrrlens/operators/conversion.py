@@ -174,3 +174,29 @@ def conversion_by_referral(spark: SparkSession, cohorts: DataFrame, transitions:
             .withColumn("lower_to_higher_tier_conversion_rate",
                         round_half_away(ratio("tier_upgrades", "lower_tier_accounts"), 4))
             .select(*REFERRAL_COLUMNS))
+
+
+def trial_feature_conversion(trials: DataFrame, subscriptions: DataFrame, usage: DataFrame) -> DataFrame:
+    """Per product feature: how often trials that used it became paid subscriptions, and how often the others did.
+
+    ``trials`` is :func:`trial_cohorts`. Usage counts if it names one of the trial's own
+    subscriptions, on a day on which that ran. It is reduced to one row per subscription,
+    feature and day before the join, so heavy use of one trial doesn't travel.
+    """
+    converted = F.col("paid_start_date").isNotNull()
+    cohorts = trials.select("account_id", "conversion_month", converted.alias("converted"))
+    of_trials = subscriptions.where(is_true("is_trial")).select(
+        "subscription_id", "account_id", "start_date", "end_date", month_start("start_date").alias("conversion_month"))
+    used = (usage.where(F.col("feature_name").isNotNull()).select("subscription_id", "feature_name", "usage_date").distinct()
+            .join(of_trials, "subscription_id")
+            .where((F.col("usage_date") >= F.col("start_date")) & (F.col("end_date").isNull() | (F.col("usage_date") <= F.col("end_date"))))
+            .select("account_id", "conversion_month", "feature_name").distinct())
+    per_feature = used.join(cohorts, ["account_id", "conversion_month"]).groupBy("feature_name").agg(
+        F.count(F.lit(1)).alias("user_trials"), count_if(F.col("converted")).alias("converted_user_trials"))
+    total = cohorts.agg(F.count(F.lit(1)).alias("trials"), count_if(F.col("converted")).alias("conversions"))  # one row
+    counts = per_feature.crossJoin(F.broadcast(total)).select(
+        "feature_name", "user_trials", "converted_user_trials", (F.col("trials") - F.col("user_trials")).alias("other_trials"),
+        (F.col("conversions") - F.col("converted_user_trials")).alias("converted_other_trials"))
+    return (counts.withColumn("user_conversion_rate", ratio("converted_user_trials", "user_trials"))
+            .withColumn("other_conversion_rate", ratio("converted_other_trials", "other_trials"))
+            .withColumn("lift", ratio("user_conversion_rate", "other_conversion_rate")))

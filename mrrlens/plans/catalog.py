@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions import DEFAULT_AS_OF
 from ..operators import (
-    audits, calendars, churn, conversion, product, quality, revenue, risk, staging, support,
+    audits, calendars, churn, conversion, daily_reports, lifecycle, product, quality, revenue, risk, staging, support,
     ticket_reports, ticket_rules, topic_model,
 )
 from ..sources import read_raw
@@ -137,6 +137,34 @@ def conversion_by_referral(spark: SparkSession, data_dir: str, as_of: str = DEFA
                                              tier_transitions(spark, data_dir), as_of)
 
 
+def trial_feature_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature: conversion of the trials that used it and of those that did not."""
+    return conversion.trial_feature_conversion(trial_cohorts(spark, data_dir), stage_subscriptions(spark, data_dir),
+                                               stage_feature_usage(spark, data_dir))
+
+
+# --- customer lifecycle and daily reports ----------------------------------------------
+
+def customer_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of days on which an account held a paid subscription."""
+    return lifecycle.customer_periods(stage_subscriptions(spark, data_dir))
+
+
+def subscription_survival(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Share of paid subscriptions still running at each month of age, per plan tier."""
+    return lifecycle.subscription_survival(stage_subscriptions(spark, data_dir), as_of)
+
+
+def support_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets opened, closed and still open per day, and how long the open ones have waited."""
+    return daily_reports.support_backlog(stage_support_tickets(spark, data_dir))
+
+
+def feature_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily error rate of each feature against its own preceding four weeks."""
+    return daily_reports.feature_error_rates(stage_feature_usage(spark, data_dir))
+
+
 # --- churn and support -----------------------------------------------------------------
 
 def churn_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
