@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions import DEFAULT_AS_OF
 from ..operators import (
-    audits, calendars, churn, conversion, daily_reports, lifecycle, product, quality, revenue, risk, staging, support,
+    audits, calendars, churn, conversion, daily_reports, lifecycle, product, profiles, quality, revenue, risk, staging, support,
     ticket_reports, ticket_rules, topic_model,
 )
-from ..sources import read_raw
+from ..sources import CRM_SOURCES, read_raw
 
 
 # --- staged inputs ---------------------------------------------------------------------
@@ -165,6 +165,11 @@ def feature_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_reports.feature_error_rates(stage_feature_usage(spark, data_dir))
 
 
+def crm_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of every column of the five raw tables, as delivered."""
+    return profiles.column_profiles({name: read_raw(spark, data_dir, name) for name in CRM_SOURCES})
+
+
 # --- churn and support -----------------------------------------------------------------
 
 def churn_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
