@@ -11,7 +11,7 @@ from ..functions import DEFAULT_AS_OF, count_if, is_false, ratio
 NO_END = 1 << 31
 
 
-def _months(day: Column) -> Column:
+def month_number(day: Column) -> Column:
     """Number of a date's month, counted from year 0."""
     return F.year(day) * 12 + F.month(day)
 
@@ -52,7 +52,7 @@ def subscription_survival(subscriptions: DataFrame, as_of: str = DEFAULT_AS_OF)
     ages = (subscriptions.where(is_false("is_trial") & (F.col("start_date") <= day)
                                 & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date"))))
             .select("plan_tier", ended.alias("has_ended"),
-                    (_months(F.when(ended, F.col("end_date")).otherwise(day)) - _months(F.col("start_date"))).cast("long").alias("age"))
+                    (month_number(F.when(ended, F.col("end_date")).otherwise(day)) - month_number(F.col("start_date"))).cast("long").alias("age"))
             .groupBy("plan_tier", "age").agg(F.count(F.lit(1)).alias("leaving"), count_if(F.col("has_ended")).alias("ended")))
     by_age = Window.partitionBy("plan_tier").orderBy("age")
     filled = (ages.withColumn("at_risk", F.sum("leaving").over(by_age.rowsBetween(0, Window.unboundedFollowing)))

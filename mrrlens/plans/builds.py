@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import DEFAULT_AS_OF
 from ..operators import (
-    churn, churn_prediction, conversion, product, quality, quarantine, revenue, staging, support, ticket_reports,
+    churn, churn_prediction, conversion, product, quality, quarantine, revenue, runoff, staging, support, ticket_reports,
 )
 from ..session import stash, work_root
 from ..sources import CRM_SOURCES, materialize, publish_table, read_raw, read_table
@@ -249,3 +249,19 @@ def churn_prediction_run(spark: SparkSession, data_dir: str, target: str | None
     today = predicted.where("role = 'score'").select("account_id", "snapshot_date", "churn_probability")
     publish_table(today.orderBy(F.desc("churn_probability"), "account_id"), root, "churn_scores")
     return predicted
+
+
+def mrr_runoff_forecast(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Forecast how much MRR of today's paying book remains over twelve months, and test the method on the year before.
+
+    Publishes ``mrr_runoff_forecast`` and, for the year that has passed, ``mrr_runoff_errors``,
+    replacing those of an earlier run, and returns both forecasts.
+    """
+    root = _target(spark, target, "mrr_runoff", data_dir)
+    subscriptions = catalog.stage_subscriptions(spark, data_dir)
+    forecasts = runoff.mrr_runoff(subscriptions, "2023-12-31", True).unionByName(runoff.mrr_runoff(subscriptions, DEFAULT_AS_OF, False))
+    forecast = spark.read.parquet(publish_table(forecasts, root, "mrr_runoff_forecast"))
+    errors = spark.read.parquet(publish_table(runoff.runoff_errors(forecast), root, "mrr_runoff_errors"))
+    for row in errors.orderBy("month_start").collect():  # one row a month
+        LOG.info("MRR run-off: %s", row.asDict())
+    return forecast
