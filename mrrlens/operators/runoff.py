@@ -47,5 +47,5 @@ def mrr_runoff(subscriptions: DataFrame, forecast_date: str, is_past: bool) -> D
 def runoff_errors(forecast: DataFrame) -> DataFrame:
     """Per past forecast and month: expected and remaining MRR of all tiers, and the error as a share of the book."""
     return (forecast.where(F.col("remaining_mrr").isNotNull()).groupBy("forecast_date", "month_start")
-            .agg(*[F.sum(c).alias(c) for c in ("book_mrr", "expected_mrr", "remaining_mrr")])
+            .agg(*[exact_sum(c).alias(c) for c in ("book_mrr", "expected_mrr", "remaining_mrr")])
             .withColumn("error_share", ratio(F.col("expected_mrr") - F.col("remaining_mrr"), "book_mrr")))
