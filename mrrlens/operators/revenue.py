@@ -77,6 +77,13 @@ def subscription_months(subscriptions: DataFrame, as_of: str = DEFAULT_AS_OF,
                 .alias("revenue_status")))
 
 
+def last_revenue_month(subscriptions: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One row ``(_last)``: the latest month of :func:`subscription_months`, without expanding any subscription."""
+    upper = F.least(F.coalesce(month_start("end_date"), F.col("spine_hi")), F.col("spine_hi"))
+    return (subscriptions.select("start_date", "end_date").crossJoin(F.broadcast(subscription_bounds(subscriptions, as_of)))
+            .agg(F.max(F.when(month_start("start_date") <= upper, upper)).alias("_last")))
+
+
 def _sum_if(cond, value: str):
     return exact_sum(F.when(cond, F.col(value)).otherwise(F.lit(0.0)))
 
@@ -289,7 +296,7 @@ BRIDGE_COLUMNS = [
 ]
 
 
-def mrr_bridge(fact: DataFrame) -> DataFrame:
+def mrr_bridge(fact: DataFrame, last: DataFrame) -> DataFrame:
     """Monthly MRR movements per account: new, expansion, contraction, churn, reactivation.
 
     An account's MRR in a month is the sum of its paid rows of the fact. Each month
@@ -298,13 +305,12 @@ def mrr_bridge(fact: DataFrame) -> DataFrame:
     expansion and contraction the change between two positive months, churn a drop to
     0. Every account-month row is paired with its next month by emitting a shadow row
     one month later and grouping once, so gaps need no calendar and no lag. Months
-    after the fact's last month are not reported. Law: starting + new + reactivation +
+    after the fact's last month, ``last`` (:func:`last_revenue_month`), are not reported. Law: starting + new + reactivation +
     expansion - contraction - churned = ending.
     """
     paid = (fact.where(is_false("is_trial") & F.col("account_id").isNotNull())
             .groupBy("account_id", "month_start")
             .agg(exact_sum("calculated_mrr").alias("_mrr")))
-    last = fact.agg(F.max("month_start").alias("_last"))
     paired = (paid.select("account_id", "month_start", F.col("_mrr").alias("_cur"), F.lit(0.0).alias("_prev"))
               .unionByName(paid.select("account_id", F.add_months("month_start", 1).alias("month_start"),
                                        F.lit(0.0).alias("_cur"), F.col("_mrr").alias("_prev")))
@@ -349,11 +355,11 @@ COHORT_COLUMNS = [
 ]
 
 
-def cohort_revenue_retention(fact: DataFrame) -> DataFrame:
+def cohort_revenue_retention(fact: DataFrame, last: DataFrame) -> DataFrame:
     """Net revenue and logo retention of paid cohorts by month since their first payment.
 
     An account's cohort is its first month with positive paid MRR. For every cohort and
-    every month from its start to the fact's last month: the cohort's MRR that month
+    every month from its start to ``last`` (:func:`last_revenue_month`): the cohort's MRR that month
     over its MRR in the first month (r4), and the share of its accounts still paying
     (r4). Cohort months come from one small expansion per cohort (a few hundred rows
     at most), joined to per-(cohort, month) totals; months where the whole cohort has
@@ -367,7 +373,6 @@ def cohort_revenue_retention(fact: DataFrame) -> DataFrame:
               .where(F.col("month_start") >= F.col("cohort_month"))
               .groupBy("cohort_month", "month_start")
               .agg(exact_sum("_mrr").alias("mrr"), count_if(F.col("_mrr") > 0).alias("active_accounts")))
-    last = fact.agg(F.max("month_start").alias("_last"))
     grid = (firsts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_accounts"))
             .crossJoin(F.broadcast(last))
             .select("cohort_month", "cohort_accounts",

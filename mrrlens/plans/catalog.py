@@ -428,12 +428,14 @@ def account_ticket_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mrr_bridge(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Monthly MRR movements: new, expansion, contraction, churned and reactivated MRR."""
-    return revenue.mrr_bridge(subscription_months(spark, data_dir, as_of))
+    return revenue.mrr_bridge(subscription_months(spark, data_dir, as_of),
+                              revenue.last_revenue_month(stage_subscriptions(spark, data_dir), as_of))
 
 
 def cohort_revenue_retention(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Net revenue and logo retention of paid cohorts by month since first payment."""
-    return revenue.cohort_revenue_retention(subscription_months(spark, data_dir, as_of))
+    return revenue.cohort_revenue_retention(subscription_months(spark, data_dir, as_of),
+                                            revenue.last_revenue_month(stage_subscriptions(spark, data_dir), as_of))
 
 
 def classification_drift(spark: SparkSession, data_dir: str) -> DataFrame:

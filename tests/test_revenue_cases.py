@@ -116,7 +116,7 @@ def test_mrr_bridge_movements_and_law(spark, mid_dir):
         ("s4", "a2", "2023-03-01", "2023-05-31", "Enterprise", 1, 200, False),
         ("s5", "a2", "2023-05-01", "2023-05-02", "Pro", 1, 0, True),
     ])
-    got = {r.month_start.isoformat()[:7]: r for r in revenue.mrr_bridge(revenue.subscription_months(subs)).collect()}
+    got = {r.month_start.isoformat()[:7]: r for r in revenue.mrr_bridge(revenue.subscription_months(subs), revenue.last_revenue_month(subs)).collect()}
     assert sorted(got) == ["2023-01", "2023-02", "2023-03", "2023-04", "2023-05"]
     assert (got["2023-01"].new_mrr, got["2023-01"].ending_mrr) == (100.0, 100.0)
     assert (got["2023-02"].expansion_mrr, got["2023-02"].accounts_expanded) == (50.0, 1)
@@ -130,6 +130,14 @@ def test_mrr_bridge_movements_and_law(spark, mid_dir):
         assert abs(moved - r.ending_mrr) <= 1e-6 * max(1.0, abs(r.ending_mrr))
 
 
+def test_last_revenue_month_is_that_of_the_fact(spark):
+    rows = [("s1", "a", "2023-01-10", "2023-02-20", "Pro", 1, 100, False), ("s2", "a", None, "2023-09-30", "Pro", 1, 100, False)]
+    for extra, month in (([], "2023-02-01"), ([("s3", "a", "2023-05-10", None, "Pro", 1, 100, False)], "2023-09-01")):
+        subs = subscriptions(spark, rows + extra)
+        expanded = max(r.month_start for r in revenue.subscription_months(subs).collect())
+        assert revenue.last_revenue_month(subs).first()[0] == expanded and expanded.isoformat() == month
+
+
 def test_cohort_revenue_retention(spark):
     subs = subscriptions(spark, [
         ("s1", "a1", "2023-01-10", "2023-02-20", "Pro", 1, 100, False),
@@ -138,7 +146,7 @@ def test_cohort_revenue_retention(spark):
         ("s6", "a3", "2023-03-01", "2023-05-31", "Pro", 1, 50, False),
     ])
     rows = {(r.cohort_month.isoformat()[:7], r.month_start.isoformat()[:7]): r
-            for r in revenue.cohort_revenue_retention(revenue.subscription_months(subs)).collect()}
+            for r in revenue.cohort_revenue_retention(revenue.subscription_months(subs), revenue.last_revenue_month(subs)).collect()}
     jan = [rows[("2023-01", m)] for m in ("2023-01", "2023-02", "2023-03", "2023-04", "2023-05")]
     assert [r.months_since_start for r in jan] == [0, 1, 2, 3, 4]
     assert jan[0].cohort_accounts == 2 and jan[0].starting_mrr == 300.0
