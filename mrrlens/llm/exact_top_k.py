@@ -79,7 +79,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: str = "
     Both tables hold ids and vectors; components count as floor(256 x). A vector never meets its
     own id. Rows without an id, and vectors that are NULL or hold NULL or non-finite components,
     take no part; shorter vectors count as filled up with zeros. Every block of queries meets every
-    block of vectors once, in tasks of bounded size.
+    block of vectors once, in tasks of bounded size. The blocks meet in a merge join: a broadcast
+    would bring all queries to the driver, once for every block of vectors.
     """
     def read(df: DataFrame) -> DataFrame:
         return df.select(F.col(id_column).cast("bigint").alias("id"), quantised(F.col(vector_column)).alias("v")).filter("id is not null and v is not null")
@@ -92,7 +93,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: str = "
     (rows, row_blocks), (asked, query_blocks) = blocks(read(vectors), BLOCK), blocks(read(queries), QUERIES)
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     pairs = (rows.select(F.col("block").alias("r"), every(query_blocks).alias("q"), "rows")
-             .join(asked.select(F.col("block").alias("q"), every(row_blocks).alias("r"), F.col("rows").alias("asked")), ["r", "q"])
+             .join(asked.select(F.col("block").alias("q"), every(row_blocks).alias("r"), F.col("rows").alias("asked")).hint("merge"), ["r", "q"])
              .select("rows", "asked"))
 
     def matrix(cell) -> tuple[np.ndarray, np.ndarray]:

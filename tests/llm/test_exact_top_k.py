@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from mrrlens.llm import exact_top_k
 from mrrlens.llm.exact_top_k import top_k
 
 
@@ -23,3 +24,14 @@ def test_results_equal_scoring_every_pair(spark):
     assert top_k(table.limit(0), table).count() == 0
     few = table.filter("vec_id < 3")
     assert top_k(few, few).count() == 6
+
+
+def test_blocks_of_vectors_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(exact_top_k, "BLOCK", 40)
+    monkeypatch.setattr(exact_top_k, "QUERIES", 8)
+    rows = [(i, [i / 256, 1.0]) for i in range(400)]  # made-up vectors; the largest ids score best
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = top_k(table, table.filter("vec_id % 10 = 5"), k=2)
+    assert {(r.query_id, r.rank, r.vec_id) for r in found.collect()} == {(q, rank, 400 - rank) for q in range(5, 395, 10) for rank in (1, 2)} | {
+        (395, 1, 399), (395, 2, 398)}
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
