@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..operators import staging, support, ticket_rules
 from ..session import new_run_folder
 from ..sources import RAW_SCHEMAS, latest_version, publish_table, read_raw, read_table
-from .common import latest_per_key, read_raw_stream, write_batch_partition
+from .common import latest_per_key, read_raw_stream, state_for, write_batch_partition
 
 _USAGE_VALUES = [c for c in staging.FEATURE_USAGE_COLUMNS if c != "usage_id"]
 
@@ -34,10 +34,11 @@ def run_usage_staging(spark: SparkSession, data_dir: str, checkpoint: str, chang
                       trigger: dict | None = None, max_files_per_trigger: int | None = None):
     """Maintain the id-count state and append each batch's changed ids to a changelog."""
     raw = read_raw_stream(spark, data_dir, "crm_feature_usage", max_files_per_trigger)
-    query = (usage_staging_query(raw).writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda df, batch_id: write_batch_partition(df, changelog, batch_id))
-             .trigger(**(trigger or {"availableNow": True})).start())
+    with state_for(spark, read_raw(spark, data_dir, "crm_feature_usage").count()):
+        query = (usage_staging_query(raw).writeStream.outputMode("update")
+                 .option("checkpointLocation", checkpoint)
+                 .foreachBatch(lambda df, batch_id: write_batch_partition(df, changelog, batch_id))
+                 .trigger(**(trigger or {"availableNow": True})).start())
     query.awaitTermination()
     return query
 

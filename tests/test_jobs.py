@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mrrlens.plans import builds, catalog
 from mrrlens.sources import RAW_SCHEMAS, committed_versions, publish_table, read_table
-from mrrlens.streaming import jobs
+from mrrlens.streaming import common, jobs
 
 
 def test_uncommitted_versions_are_ignored(spark, scratch_dir):
@@ -108,3 +108,12 @@ def test_streams_of_empty_tables_give_empty_tables(spark, scratch_dir):
     usage, months = jobs.stream_usage_staging(spark, scratch_dir), jobs.stream_monthly_support_metrics(spark, scratch_dir)
     assert usage.count() == 0 and usage.columns == catalog.stage_feature_usage(spark, scratch_dir).columns
     assert months.count() == 0 and "ticket_month" in months.columns
+
+
+def test_usage_stream_divides_its_state_by_the_rows(spark, small_dir, scratch_dir, monkeypatch):
+    rows = catalog.stage_feature_usage(spark, small_dir).count()
+    monkeypatch.setattr(common, "KEYS_PER_PARTITION", rows // 8)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    jobs.run_usage_staging(spark, small_dir, f"{scratch_dir}/cp", f"{scratch_dir}/log")
+    assert len([f for f in os.listdir(f"{scratch_dir}/cp/state/0") if f.isdigit()]) >= 8
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
