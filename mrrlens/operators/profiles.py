@@ -12,24 +12,24 @@ from pyspark.sql import types as T
 OUTER_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
 
 
-def _counted_values(name: str, table: DataFrame) -> DataFrame:
-    """(table_name, column_name, kind, value, number, day, n): how often each value of each column occurs.
+def _kind(field: T.StructField) -> str:
+    kinds = {T.NumericType: "number", T.StringType: "text", T.DateType: "date"}
+    return next((kind for type_, kind in kinds.items() if isinstance(field.dataType, type_)), "other")
+
+
+def _cells(table: DataFrame, first: int) -> DataFrame:
+    """(place, value, n): one row per value of each column, numbered from ``first`` on, as text.
 
     One row with ``n`` = 0 per column keeps the columns of empty tables.
     """
-    def cell(field: T.StructField, empty: bool):
-        kind = ("number" if isinstance(field.dataType, T.NumericType) else "text" if isinstance(field.dataType, T.StringType)
-                else "date" if isinstance(field.dataType, T.DateType) else "other")
+    def cell(i: int, field: T.StructField, empty: bool):
         value = F.lit(None).cast(field.dataType) if empty else F.col(f"`{field.name}`")
-        number = value.cast("double") if kind == "number" else F.lit(None).cast("double")
         if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
             value = value + F.lit(0.0)  # -0.0 and 0.0 are one value
-        return F.struct(F.lit(field.name).alias("column_name"), F.lit(kind).alias("kind"), value.cast("string").alias("value"),
-                        number.alias("number"), (value if kind == "date" else F.lit(None).cast("date")).alias("day"))
+        return F.struct(F.lit(first + i).alias("place"), value.cast("string").alias("value"))
 
     def cells(rows: DataFrame, empty: bool, n: int) -> DataFrame:
-        return rows.select(F.explode(F.array(*[cell(f, empty) for f in table.schema])).alias("cell")).select(
-            F.lit(name).alias("table_name"), "cell.*", F.lit(n).cast("long").alias("n"))
+        return rows.select(F.inline(F.array(*[cell(i, f, empty) for i, f in enumerate(table.schema)])), F.lit(n).cast("long").alias("n"))
 
     return cells(table, False, 1).unionByName(cells(table.sparkSession.range(1), True, 0))
 
@@ -37,27 +37,34 @@ def _counted_values(name: str, table: DataFrame) -> DataFrame:
 def column_profiles(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per column of ``tables``: missing and distinct values, ranges, and untidy text.
 
-    Every value is first counted, then values that differ only in case and outer white space meet,
-    then columns are summed up. Frequent values are so combined before each shuffle, and text is
-    trimmed once per distinct value. Measures that don't fit a column's type are NULL.
+    Every value is first counted. Frequent values are so combined before the shuffle, and text is
+    trimmed once per distinct value. Columns are summed up from these counts; only for variants do
+    values that differ in case and outer white space meet once more. Tasks hold many distinct
+    values, so these rows carry nothing but a column number, the text and a count. Measures that
+    don't fit a column's type are NULL.
     """
-    column = ["table_name", "column_name", "kind"]
-    cells = reduce(DataFrame.unionByName, [_counted_values(name, table) for name, table in tables.items()])
-    values = cells.groupBy(*column, "value").agg(F.sum("n").alias("n"), F.max("number").alias("number"), F.max("day").alias("day"))
-    is_text, known = F.col("kind") == "text", F.col("value").isNotNull()
-    trimmed = F.when(is_text, F.regexp_replace("value", OUTER_SPACE, "")).otherwise(F.col("value"))
-    number = F.when(~F.isnan("number"), F.col("number"))
+    columns = [(name, field.name, _kind(field)) for name, table in tables.items() for field in table.schema]
+    starts = [sum(len(t.schema) for t in list(tables.values())[:i]) for i in range(len(tables))]
+    cells = reduce(DataFrame.unionByName, [_cells(table, first) for table, first in zip(tables.values(), starts)])
+    values = cells.groupBy("place", "value").agg(F.sum("n").alias("n"))
+    of_kind = lambda kind: F.col("place").isin([i for i, c in enumerate(columns) if c[2] == kind])
+    known = F.col("value").isNotNull()
+    trimmed = F.when(of_kind("text"), F.regexp_replace("value", OUTER_SPACE, ""))
+    number = F.when(of_kind("number"), F.col("value").try_cast("double"))
+    day = F.when(of_kind("date"), F.col("value").try_cast("date"))
     total = lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(0))
-    alike = (values.withColumn("trimmed", trimmed).groupBy(*column, F.lower("trimmed").alias("_same"))
-             .agg(F.sum("n").alias("rows"), total(~known).alias("nulls"), F.count("value").alias("distinct"),
-                  F.min(number).alias("min_number"), F.max(number).alias("max_number"), F.min("day").alias("min_date"), F.max("day").alias("max_date"),
-                  total(known & (F.col("trimmed") == "")).alias("blank"),
-                  total((F.col("trimmed") != "") & (F.col("trimmed") != F.col("value"))).alias("padded")))
-    of_text = lambda c: F.when(is_text, F.col(c))
-    return (alike.groupBy(*column)
-            .agg(F.sum("rows").alias("row_count"), F.sum("nulls").alias("null_count"), F.sum("distinct").alias("distinct_count"),
-                 F.min("min_number").alias("min_number"), F.max("max_number").alias("max_number"),
-                 F.min("min_date").alias("min_date"), F.max("max_date").alias("max_date"), F.sum("blank").alias("blank"),
-                 F.sum("padded").alias("padded"), F.sum(F.when(F.col("distinct") > 1, F.col("distinct")).otherwise(0)).alias("variants"))
-            .select("table_name", "column_name", "row_count", "null_count", "distinct_count", "min_number", "max_number", "min_date", "max_date",
+
+    sums = (values.select("*", trimmed.alias("trimmed"), number.alias("number"), day.alias("day")).groupBy("place")
+            .agg(F.sum("n").alias("row_count"), total(~known).alias("null_count"), F.count("value").alias("distinct_count"),
+                 F.min(F.when(~F.isnan("number"), F.col("number"))).alias("min_number"), F.max(F.when(~F.isnan("number"), F.col("number"))).alias("max_number"),
+                 F.min("day").alias("min_date"), F.max("day").alias("max_date"), total(F.col("trimmed") == "").alias("blank"),
+                 total((F.col("trimmed") != "") & (F.col("trimmed") != F.col("value"))).alias("padded")))
+    # Counting n, and no filter, leaves the counted values the same plan as above, so that they are shuffled once.
+    alike = values.groupBy("place", F.lower(trimmed).alias("_same")).agg(F.count("n").alias("alike"))
+    variants = alike.groupBy("place").agg(F.sum(F.when(F.col("_same").isNotNull() & (F.col("alike") > 1), F.col("alike")).otherwise(0)).alias("variants"))
+
+    named = F.element_at(F.array(*[F.struct(*[F.lit(x).alias(n) for x, n in zip(c, ("table_name", "column_name", "kind"))]) for c in columns]), F.col("place") + 1)
+    of_text = lambda c: F.when(F.col("named.kind") == "text", F.col(c))
+    return (sums.join(variants, "place").withColumn("named", named)
+            .select("named.table_name", "named.column_name", "row_count", "null_count", "distinct_count", "min_number", "max_number", "min_date", "max_date",
                     of_text("blank").alias("blank_count"), of_text("padded").alias("padded_count"), of_text("variants").alias("variant_count")))

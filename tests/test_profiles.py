@@ -44,3 +44,10 @@ def test_profile_equals_counting_with_pandas(spark, request, folder):
                     (known.str.strip() == "").sum(), padded, same.duplicated(keep=False).sum())
             elif field.dataType.typeName() in ("long", "double") and values.notna().any():
                 assert (row.min_number, row.max_number) == (values.min(), values.max())
+
+
+def test_values_are_shuffled_once_for_sums_and_variants(spark):
+    table = spark.createDataFrame([("Pro", 1.5), ("pro", 2.5)], "tier string, amount double")
+    profile = column_profiles({"t": table})
+    profile.collect()
+    assert "ReusedExchange" in profile._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
