@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mrrlens.operators import staging, ticket_rules
+from mrrlens.plans import catalog
 from mrrlens.sources.schemas import RAW_SCHEMAS
 
 from .rows import tickets
@@ -147,3 +148,8 @@ def test_how_to_cue_has_at_most_four_words_between(spark):
     rows = [(str(i), None, None, None, None, None, "", body) for i, body in enumerate(bodies)]
     found = {r.ticket_id: r.has_how_to_near_help for r in ticket_rules.ticket_cues(tickets(spark, rows)).collect()}
     assert [found[str(i)] for i in range(len(bodies))] == [True, False, True, True, False, False]
+
+
+def test_staged_usage_keeps_its_partitions(spark, small_dir):
+    staged = catalog.stage_feature_usage(spark, small_dir)
+    assert staged.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
