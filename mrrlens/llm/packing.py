@@ -10,6 +10,8 @@ length and their rank among pieces of that length, which is distributed work.
 from __future__ import annotations
 
 import os
+import struct
+import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -44,7 +46,8 @@ class WordIds(dict):
 
     The tokenizer drops white space and lower-cases, so a text's ids are those of its words with A-Z
     in lower case. It also parts letters from marks, so a word's closing marks are encoded once for
-    all words. New words are encoded some at a time, with a separator between them.
+    all words. It keeps ASCII letters in a row together, so words of these alone go straight to its
+    merges; other new words are encoded some at a time, with a separator between them.
     """
 
     _SEPARATOR, _AT_ONCE = "\0", 60
@@ -58,26 +61,32 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.merges = self.tokenizer.model
         self.separator, = self.tokenizer.encode(self._SEPARATOR, add_special_tokens=False).ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.encode().lower().split() for text in texts]
         if len(self) >= MOST_WORDS:
             self.clear()
-        whole, marked = set(), []
-        for word in set().union(*split).difference(self):
+        new, marked = set().union(*split).difference(self), []
+        for word in [word for word in new if word[-1] in self._MARKS]:
             core = word.rstrip(self._MARKS)
-            last = core[-2:].decode(errors="ignore")[-1:]
-            if len(core) < len(word) and last in self._LETTERS:
+            if core and (core[-1] < 128 or core[-2:].decode(errors="ignore")[-1:] in self._LETTERS):
                 marked.append((word, core, word[len(core):]))
-                whole.update(marked[-1][1:])
-            else:
-                whole.add(word)
-        self._learn(list(whole.difference(self)))
+        new.difference_update([word for word, _, _ in marked])
+        new.update([part for _, *parts in marked for part in parts if part not in self])
+        self._learn(new)
         self.update([(word, self[core] + self[marks]) for word, core, marks in marked])
         return [b"".join(map(self.__getitem__, words)) for words in split]
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, new: set[bytes]) -> None:
+        words, merged = [], self.merges.tokenize
+        for word in new:
+            if word.isalpha():  # of bytes: ASCII letters only
+                ids = [token.id for token in merged(word.decode())]
+                self[word] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                words.append(word)
         groups = [words[i:i + self._AT_ONCE] for i in range(0, len(words), self._AT_ONCE)]
         texts = [f" {self._SEPARATOR} ".join([word.decode() for word in group]) for group in groups]
         for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
@@ -90,16 +99,25 @@ class WordIds(dict):
             self.update(zip(group, [ids[start:end] for start, end in zip([0, *[end + 4 for end in ends]], ends)]))
 
 
-def tokenised_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 1) -> DataFrame:
+def binaries(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Consecutive runs of ``values``, of the given lengths, as an Arrow array of their bytes."""
+    ends = np.r_[0, np.cumsum(lengths)] * values.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(values)])
+
+
+def tokenised_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 1, keep_ids: bool = True) -> DataFrame:
     """Every document's ids and an end mark, cut where longer than ``capacity``.
 
-    Returns (doc_id, piece, start, length, ids), ``ids`` as little-endian 32-bit integers.
+    Returns (doc_id, piece, start, length, ids_crc32) and, with ``keep_ids``, ``ids``. The checksum is that of
+    little-endian 32-bit integers. ``ids`` has 16 bits for each where the vocabulary allows, since they are
+    written and shuffled; :func:`place` widens them.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordIds(tokenizer_path)
+        stored = "<u2" if max(words.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
@@ -110,12 +128,15 @@ def tokenised_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, e
                         rows.append(i)
                         starts.append(start // 4)
                         ids.append(found[start:start + 4 * capacity])
-                starts = np.array(starts, np.int64)
-                yield pa.record_batch([part.column(0).take(pa.array(rows, pa.int64())), pa.array((starts // capacity).astype(np.int32)), pa.array(starts),
-                                       pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
-                                      names=["doc_id", "piece", "start", "length", "ids"])
+                starts, lengths = np.array(starts, np.int64), np.array([len(x) // 4 for x in ids], np.int64)
+                columns = {"doc_id": part.column(0).take(pa.array(rows, pa.int64())), "piece": (starts // capacity).astype(np.int32), "start": starts,
+                           "length": lengths, "ids_crc32": pa.array(map(zlib.crc32, ids), pa.int64())}
+                if keep_ids:
+                    columns["ids"] = binaries(np.frombuffer(b"".join(ids), "<u4").astype(stored), lengths)
+                yield pa.record_batch(columns)
 
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, piece int, start bigint, length bigint, ids binary")
+    return documents.select("doc_id", "text").mapInArrow(
+        run, f"doc_id {kind}, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids binary" * keep_ids)
 
 
 def patterns(histogram: np.ndarray, capacity: int, width: int = 8, most_parts: int = 6, least_fill: float = 0.99) -> list[tuple[int, ...]]:
@@ -221,13 +242,11 @@ def pack(documents: DataFrame, tokenizer_path: str, capacity: int = 4096, keep_i
     :func:`sequences`. NULL and empty texts are a lone end mark. Repeated rows are packed each
     for itself, other columns are ignored, and an empty table gives an empty one.
     """
-    pieces = tokenised_pieces(documents, tokenizer_path, capacity).withColumn("ids_crc32", F.crc32("ids"))
-    pieces = stash(pieces if keep_ids else pieces.drop("ids"), "packing_pieces")
-    return place(pieces, capacity)
+    return place(stash(tokenised_pieces(documents, tokenizer_path, capacity, keep_ids=keep_ids), "packing_pieces"), capacity)
 
 
 def place(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces of at most ``capacity`` tokens."""
+    """Add ``sequence_id`` and ``offset`` to pieces of at most ``capacity`` tokens; ``ids`` become 32-bit integers."""
     # Ranks among pieces of one length: ranks within a part of them, plus the parts before. So no
     # length, however frequent, meets in one task.
     pieces = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(PARTS)))
@@ -253,8 +272,11 @@ def place(pieces: DataFrame, capacity: int) -> DataFrame:
         for batch in batches:
             rank = batch.column("rank").to_numpy()
             run = np.searchsorted(keys, batch.column("length").to_numpy() * FAR + rank, "right") - 1
-            yield pa.record_batch([*(batch.column(c) for c in kept), pa.array(sequence[run] + rank - first[run]), pa.array(offset[run])],
-                                  names=[*kept, "sequence_id", "offset"])
+            columns = {c: batch.column(c) for c in kept} | {"sequence_id": sequence[run] + rank - first[run], "offset": offset[run]}
+            if "ids" in kept and batch.num_rows:
+                ids, lengths = b"".join(batch.column("ids").to_pylist()), batch.column("length").to_numpy()
+                columns["ids"] = binaries(np.frombuffer(ids, f"<u{len(ids) // lengths.sum()}").astype("<u4"), lengths)
+            yield pa.record_batch(columns)
 
     schema = ranked.select(*kept).schema.add("sequence_id", LongType()).add("offset", LongType())
     return ranked.mapInArrow(find, schema)

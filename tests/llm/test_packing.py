@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
-from mrrlens.llm.packing import nonnegative_least_squares, pack, plan, sequences
+from mrrlens.llm.packing import nonnegative_least_squares, pack, plan, sequences, tokenised_pieces
 
 from .rows import ODD_TEXTS, documents, random_texts
 
@@ -72,3 +72,11 @@ def test_every_token_has_its_place(spark):
         assert whole[row.sequence_id][4 * row.offset:4 * (row.offset + row.length)] == bytes(row.ids)
     assert sum(len(x) for x in whole.values()) == 4 * sum(map(len, ids))
     assert pack(documents(spark, []), path).count() == 0
+
+
+def test_ids_are_written_and_shuffled_in_16_bits(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = documents(spark, ["some words, and more", None, "Été à 12"])
+    pieces = tokenised_pieces(texts, path, 4).collect()
+    wide = {(r.doc_id, r.piece): np.frombuffer(bytes(r.ids), "<u4").tolist() for r in pack(texts, path, 4).collect()}
+    assert {(r.doc_id, r.piece): np.frombuffer(bytes(r.ids), "<u2").tolist() for r in pieces} == wide and len(pieces) > 3
