@@ -11,8 +11,10 @@ Equal blocks are found by a shuffle on their values. A class whose partners must
 blocks with it than it shares with anyone is dropped. The others keep just enough of their rarest
 shared blocks to meet every partner, so that passages found in many documents hardly count. Each
 class is then compared exactly with the first class in its blocks. After these links are joined
-up, classes in blocks that still hold several groups are compared across groups where they share
-a shingle rare enough for similar sets.
+up, the classes in blocks that still hold several groups meet around the largest of these groups.
+There each is described by its differences from what most of them have in common. Classes with few
+differences are linked through the one with the fewest. Others can only be similar to classes with
+which they share many of their differences, and are compared with those.
 """
 
 from __future__ import annotations
@@ -179,23 +181,63 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .filter(100 * common >= 80 * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"))
 
 
-def sharing_rare_shingles(sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different components of ``sets`` (node, set, component) that may be similar.
+def meetings(blocks: DataFrame) -> DataFrame:
+    """(meeting, node, component): where classes of different components in ``blocks`` (value, node, component) meet.
 
-    Sorted from rare to frequent, the first shingle that two similar sets share has all the others
-    behind it in both. So it stands early, the earlier the more alike their sizes are, and a passage
-    that many sets hold stands too late to bring them together.
+    The classes of a block meet at the largest component in it, so that a large group of near copies
+    is one meeting, however many blocks it has.
     """
-    each = sets.select("node", "component", F.size("set").alias("n"), F.explode("set").alias("shingle"))
-    repeated = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
-    ranked = (each.join(repeated, "shingle").groupBy("node", "component", "n")
-              .agg(F.array_sort(F.collect_set(F.struct("holders", "shingle"))).alias("shared"))
-              .select("node", "component", "n", F.size("shared").alias("left"), F.posexplode("shared").alias("place", "at"))
-              .select("node", "component", "n", (F.col("left") - F.col("place")).alias("left"), F.col("at.shingle").alias("shingle"))
-              .filter("5 * left >= 4 * n"))
-    a, b = (ranked.select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "n", "left")]) for x in "ab")
-    return (a.join(b, "shingle").filter("component_a != component_b and node_a < node_b and 9 * least(left_a, left_b) >= 4 * (n_a + n_b)")
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+    several = blocks.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("value")
+    blocks = stash(blocks.join(several, "value"), "near_duplicate_open_blocks")
+    sizes = blocks.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    largest = blocks.join(sizes, "component").groupBy("value").agg(F.max(F.struct("size", "component")).alias("largest"))
+    return blocks.join(largest, "value").select(F.col("largest.component").alias("meeting"), "node", "component").distinct()
+
+
+def differences(met: DataFrame, sets: DataFrame) -> DataFrame:
+    """(meeting, node, component, others, x) of all classes in ``met``.
+
+    ``others`` are the shingles in which a class differs from those that more than half of its meeting
+    hold; ``x`` is 9 times their number less the size of the class's set.
+    """
+    met = stash(met, "near_duplicate_meetings")
+    with_sets = met.join(sets, "node")
+    size = met.groupBy("meeting").agg(F.count(F.lit(1)).alias("size"))
+    common = (with_sets.select("meeting", F.explode("set").alias("shingle")).groupBy("meeting", "shingle").agg(F.count(F.lit(1)).alias("holders"))
+              .join(size, "meeting").filter("2 * holders > size").groupBy("meeting").agg(F.collect_list("shingle").alias("common")))
+    both = with_sets.join(common, "meeting", "left").withColumn("common", F.coalesce("common", F.array().cast("array<bigint>")))
+    others = F.concat(F.array_except("set", "common"), F.array_except("common", "set"))
+    return both.select("meeting", "node", "component", F.size("set").alias("n"), others.alias("others")).select(
+        "meeting", "node", "component", "others", (9 * F.size("others") - F.col("n")).alias("x"))
+
+
+def links_across(met: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) between components in ``met``, and pairs (a, b) that are still to be compared.
+
+    Two sets are similar if they differ in at most a ninth of their sizes' sum. They differ in no more
+    than their differences from the common shingles together, so x_a + x_b <= 0 makes a link. All
+    classes with such a partner have one in the class with the least x. Any other similar pair shares at
+    least (x_a + x_b) / 18 of its differences. Sorted from rare to frequent, the first that two classes share
+    has the rest behind it in both, so it stands early.
+    """
+    each = stash(differences(met, sets), "near_duplicate_differences")
+    centre = each.groupBy("meeting").agg(F.min(F.struct("x", "node")).alias("centre"), F.max("x").alias("most"), F.count(F.lit(1)).alias("size"))
+    each = each.join(centre.select("meeting", "most", "size", F.col("centre.x").alias("least"), F.col("centre.node").alias("centre")), "meeting")
+    links = each.filter("x + least <= 0 and node != centre").select(F.col("centre").alias("a"), F.col("node").alias("b"))
+
+    apart = each.filter("most + least > 0 and size > 2").select("meeting", "node", "component", "x", "least", F.explode("others").alias("shingle"))
+    repeated = apart.groupBy("meeting", "shingle").agg(F.count(F.lit(1)).alias("holders")).filter("holders > 1")
+    ranked = (apart.join(repeated, ["meeting", "shingle"]).groupBy("meeting", "node", "component", "x", "least")
+              .agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
+              .select("*", F.size("shared").alias("size"), F.posexplode("shared").alias("place", "at"))
+              .select("meeting", "node", "component", "x", "least", (F.col("size") - F.col("place")).alias("left"), F.col("at.shingle").alias("shingle"))
+              .filter("18 * left >= x + least"))
+    # one of the two is not linked to the centre, so its x is above -least
+    a, b = (side.select("meeting", "shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "x", "least", "left")])
+            for x, side in (("a", ranked.filter("x + least > 0")), ("b", ranked.filter("18 * left >= x + abs(least)"))))
+    pairs = a.join(b, ["meeting", "shingle"]).filter(
+        "component_a != component_b and 18 * least(left_a, left_b) >= x_a + x_b and (x_b + least_b <= 0 or node_a < node_b)")
+    return links, pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -247,11 +289,8 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     groups = connected(links)
 
     grouped = kept.join(groups, "node", "left").select("value", "node", F.coalesce("component", "node").alias("component"))
-    several = grouped.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("value")
-    unsettled = grouped.join(several, "value").select("node", "component").distinct()
-    rest = sharing_rare_shingles(sets.join(unsettled, "node")).join(
-        stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    groups = connected(links.union(similar(rest, sets)))
+    across, rest = links_across(meetings(grouped), sets)
+    groups = connected(links.union(across).union(similar(rest, sets)))
 
     classes = classes.join(groups, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
     smallest = classes.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from mrrlens.llm import near_duplicates
 from mrrlens.llm.near_duplicates import group_near_duplicates, without_near_duplicates
 
 from .rows import ODD_TEXTS, documents
@@ -80,3 +81,26 @@ def test_short_texts_whose_shingles_share_one_block_are_linked(spark):
     text = "w0 w85 w76 w30 w92 w3 w86 w76"  # all four shingles fall into the same block
     rows = group_near_duplicates(documents(spark, [text, text + " more"])).collect()
     assert {(r.n_shingles, r.component_id) for r in rows} == {(4, 0), (5, 0)}
+
+
+def test_copies_that_just_miss_each_other_are_not_compared_pair_by_pair(spark, monkeypatch):
+    """Invented texts: copies of one text, most of them with too many changes to be similar to each other."""
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(3000)]
+    long = rng.choices(words, k=150)
+    texts = []
+    for _ in range(400):
+        copy = list(long)
+        for at in rng.sample(range(150), rng.randint(1, 6)):
+            copy[at] = rng.choice(words)
+        texts.append(" ".join(copy))
+    compared, similar = [], near_duplicates.similar
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return similar(pairs, sets)
+
+    monkeypatch.setattr(near_duplicates, "similar", counted)
+    rows = {r.doc_id: (r.n_shingles, r.component_id) for r in group_near_duplicates(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == plain(texts)
+    assert compared[-1] < 3 * len(texts)
