@@ -58,3 +58,18 @@ def test_learned_cutoffs_reject_junk_and_keep_good_documents(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(1500))
     assert judge_quality(docs, labels.limit(0)).filter("kept").count() == 1800
     assert judge_quality(docs.limit(0), labels).count() == 0
+
+
+def test_texts_are_not_shuffled_and_rows_of_one_id_stay_together(spark):
+    good = [" ".join(f"w{i * 7919 % 997}x{j}" for j in range(60)) for i in range(6000)]
+    docs = documents(spark, good + ["short"]).union(documents(spark, ["short", "short"], 5999))  # id 5999 is good once, 6000 never
+    docs = docs.withColumn("lang", F.lit("en"))
+    labels = spark.createDataFrame([], "doc_id bigint, quality int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2000")
+    try:
+        kept = keep_good(docs, labels)
+        assert sorted(r.doc_id for r in kept.collect()) == [*range(6000), 5999]
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
